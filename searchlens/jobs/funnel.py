@@ -139,9 +139,11 @@ d AS (
     count(*) FILTER (WHERE n_baseline = 0) AS dict_miss,
     count(*) FILTER (WHERE n_baseline = 0 AND n_candidate > 0) AS candidate_hit,
     count(*) FILTER (WHERE n_baseline = 0 AND n_candidate = 0) AS candidate_miss
-  FROM c GROUP BY search_date)
-SELECT search_date, node, CAST(n AS BIGINT) AS n, floor(1000 * n / total) / 10 AS pct
-FROM d UNPIVOT (n FOR node IN (total, exact_hit, exact_miss, dict_hit, dict_miss, candidate_hit, candidate_miss))
+  FROM c GROUP BY search_date),
+long AS (SELECT search_date, node, n
+         FROM d UNPIVOT (n FOR node IN (total, exact_hit, exact_miss, dict_hit, dict_miss, candidate_hit, candidate_miss)))
+SELECT l.search_date, l.node, CAST(l.n AS BIGINT) AS n, floor(1000 * l.n / d.total) / 10 AS pct
+FROM long l JOIN d ON l.search_date IS NOT DISTINCT FROM d.search_date
 """
 
 ENGINE_COVERAGE_SQL = """

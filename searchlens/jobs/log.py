@@ -132,7 +132,7 @@ SELECT dict_term, raw_term, search_date,
 FROM ({REPLAY_WORKLOAD_SQL}) w
 """
 
-APPROX_DISTINCT_TERMS_DAILY_SQL = """
+EXACT_DISTINCT_TERMS_DAILY_SQL = """
 SELECT CAST(ts AS DATE) AS search_date, CAST(count(DISTINCT raw_term) AS BIGINT) AS n_terms
 FROM search_log WHERE ts IS NOT NULL AND raw_term IS NOT NULL GROUP BY ALL
 """

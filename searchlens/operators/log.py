@@ -147,21 +147,29 @@ def _ntz(value: str | datetime) -> Column:
 
 
 def replay_workload(
-    log: DataFrame, start: str | datetime, end: str | datetime, end_inclusive: bool = True
+    log: DataFrame,
+    start: str | datetime | None,
+    end: str | datetime | None,
+    end_inclusive: bool = True,
 ) -> DataFrame:
     """Searches to replay: distinct dictionary term, raw term and day of the
     searches logged between ``start`` and ``end``.
 
     The bounds compare full timestamps, so with ``end_inclusive`` a midnight
     end keeps only that midnight of the last day; pass ``end_inclusive=False``
-    for half-open daily windows. Terms compare exactly and a null term is a
-    value of its own. Rows come ordered by day. The time filter reaches the
-    Parquet scan.
+    for half-open daily windows, and ``None`` for an open bound. Searches
+    without a time are never replayed. Terms compare exactly and a null term
+    is a value of its own. Rows come ordered by day. The time filter reaches
+    the Parquet scan.
     """
     ts = F.col("ts")
-    upper = ts <= _ntz(end) if end_inclusive else ts < _ntz(end)
+    keep = ts.isNotNull()
+    if start is not None:
+        keep = keep & (ts >= _ntz(start))
+    if end is not None:
+        keep = keep & (ts <= _ntz(end) if end_inclusive else ts < _ntz(end))
     return (
-        log.where((ts >= _ntz(start)) & upper)
+        log.where(keep)
         .select("dict_term", "raw_term", search_date(ts).alias("search_date"))
         .distinct()
         .orderBy("search_date")

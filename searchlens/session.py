@@ -53,20 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
     missing (a local session, as in tests) a fresh local folder is created and
     registered, so later calls in the same session agree on it.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder when running on a cluster"
-            )
-        configured = tempfile.mkdtemp(prefix="searchlens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder when running on a cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="searchlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:

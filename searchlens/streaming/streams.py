@@ -31,8 +31,17 @@ STATE_HORIZON = "7 days"
 
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table's files as a stream, with the table's declared schema."""
+    """A table's files as a stream, with the table's declared schema.
+
+    ``path`` is a folder of files or a single file. A file stream needs a
+    folder or a pattern, so a single file is named by a one-name pattern
+    (``folder/{file}``) with its folder as the base.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
+    if path.endswith(".parquet"):
+        folder, file_name = os.path.split(path)
+        reader = reader.option("basePath", folder)
+        path = os.path.join(folder, "{" + file_name + "}")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
