@@ -84,7 +84,7 @@ def decode_replies(df: DataFrame, body: str = "body", cap: int = HIT_CAP) -> Dat
         lambda r: r.isNull() | r.getField("numero_refax").isNull(),
     )
     staged = staged.withColumn(
-        "status",
+        "_status",
         F.when(~F.coalesce(well_formed, F.lit(False)), F.lit("failed"))
         .when(xml.rlike(_EMPTY_ROOT), F.lit("empty"))
         .when(rows.isNull() | (F.size(rows) == 0) | missing_code, F.lit("bad_shape"))
@@ -97,17 +97,19 @@ def decode_replies(df: DataFrame, body: str = "body", cap: int = HIT_CAP) -> Dat
             fitment_value(r.getField("aplicacion")).alias("fitment_id"),
         ),
     )
-    status = F.col("status")
-    return staged.select(
-        *[F.col(c) for c in cols if c not in ("status", "n_results", "hits")],
-        status,
+    status = F.col("_status")
+    decoded = F.struct(
+        status.alias("status"),
         F.when(status == "ok", F.size(rows).cast("bigint"))
         .when(status == "empty", F.lit(0).cast("bigint"))
         .alias("n_results"),
         F.when(status == "ok", hits).when(status == "empty", F.array().cast(HIT_TYPE)).alias("hits"),
     )
-
-
-def reply_status(df: DataFrame, body: str = "body", cap: int = HIT_CAP) -> DataFrame:
-    """Add only the ``status`` of each reply (see ``decode_replies``)."""
-    return decode_replies(df, body, cap).drop("n_results", "hits")
+    # The decoded columns come out of a one-row generator. A filter on them
+    # then stays above the parse; through a plain projection Spark would push
+    # it below, inlining the parse into the filter and parsing every body
+    # twice, the first time before any repartition that spreads the work.
+    return staged.select(
+        *[F.col(c) for c in cols if c not in ("status", "n_results", "hits")],
+        F.inline(F.array(decoded)),
+    )

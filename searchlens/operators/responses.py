@@ -6,9 +6,12 @@ many tries it took, the last transport error and when it arrived. A search can
 be sent more than once, within a run or by a later resend; for per-search
 outputs the reply with the greatest ``replied_at`` wins.
 
-Decoding parses XML and is the costliest step, so per-search outputs first
-pick each search's latest reply (a ``max_by`` aggregate, pre-aggregated per
-partition) and decode only those.
+Decoding parses XML and is the costliest step. Each output therefore has two
+forms: one over raw replies, and one (``*_from_parsed``) over replies already
+decoded by ``parse_replies``, so a pipeline that derives several outputs
+parses every body once. Per-search outputs over raw replies first pick each
+search's latest reply (a ``max_by`` aggregate, pre-aggregated per partition)
+and decode only those.
 """
 
 from __future__ import annotations
@@ -27,46 +30,51 @@ def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
     """Round-robin ``df`` over ``min_partitions`` when it has fewer.
 
     Decoding is CPU-bound; a scan of few large files gives few tasks, and
-    spreading the rows first lets every core parse.
+    spreading the rows first lets every core parse. A scan that already has
+    enough splits, as on a cluster reading many files, is left alone.
     """
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
         return df.repartition(min_partitions)
     return df
 
 
+def parse_replies(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
+    """Replies with ``status``, ``n_results`` and ``hits`` in place of the
+    body (see ``searchlens.functions.replies.decode_replies``)."""
+    return decode_replies(responses, "body", cap).drop("body")
+
+
 def parse_responses(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     """Every stored reply with its status, uncapped count and ordered hits."""
-    decoded = decode_replies(responses, "body", cap)
-    return decoded.select("run_id", *SEARCH_KEYS, "status", "n_results", "hits")
+    return parse_replies(responses, cap).select("run_id", *SEARCH_KEYS, "status", "n_results", "hits")
+
+
+def _stored_dict_term():
+    return dict_term_fallback(F.col("dict_term"), F.col("raw_term")).alias("dict_term")
+
+
+def counts_from_parsed(parsed: DataFrame) -> DataFrame:
+    """One count row per parsed reply, the dictionary term as stored."""
+    return parsed.select("run_id", _stored_dict_term(), "raw_term", "search_date", "status", "n_results")
 
 
 def search_counts(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     """One count row per stored reply; the count is null unless the reply was
     usable. The stored dictionary term falls back to the typed term."""
-    decoded = decode_replies(responses, "body", cap)
-    return decoded.select(
-        "run_id",
-        dict_term_fallback(F.col("dict_term"), F.col("raw_term")).alias("dict_term"),
-        "raw_term",
-        "search_date",
-        "status",
-        "n_results",
-    )
+    return counts_from_parsed(parse_replies(responses, cap))
 
 
-def search_hits(responses: DataFrame, market: str = "Peru", cap: int = HIT_CAP) -> DataFrame:
-    """One row per kept hit: the first ``cap`` hits of each usable reply, in
-    response order, ranked from 1.
+def hits_from_parsed(parsed: DataFrame, market: str = "Peru", cap: int = HIT_CAP) -> DataFrame:
+    """One row per kept hit of the usable parsed replies.
 
     The list is cut before it is exploded, so a reply with hundreds of hits
     costs no more than one with ``cap``.
     """
-    decoded = decode_replies(responses, "body", cap).where(F.col("status") == "ok")
-    exploded = decoded.select(
+    exploded = parsed.where(F.col("status") == "ok").select(
         "run_id",
         "search_date",
         "raw_term",
-        dict_term_fallback(F.col("dict_term"), F.col("raw_term")).alias("dict_term"),
+        _stored_dict_term(),
         F.posexplode(F.slice(F.col("hits"), 1, cap)).alias("pos", "hit"),
     )
     return exploded.select(
@@ -81,6 +89,12 @@ def search_hits(responses: DataFrame, market: str = "Peru", cap: int = HIT_CAP)
     )
 
 
+def search_hits(responses: DataFrame, market: str = "Peru", cap: int = HIT_CAP) -> DataFrame:
+    """One row per kept hit: the first ``cap`` hits of each usable reply, in
+    response order, ranked from 1, with a constant market."""
+    return hits_from_parsed(parse_replies(responses, cap), market, cap)
+
+
 def latest_replies(responses: DataFrame) -> DataFrame:
     """Each search's reply with the greatest ``replied_at``.
 
@@ -94,32 +108,34 @@ def latest_replies(responses: DataFrame) -> DataFrame:
     return latest.select(*SEARCH_KEYS, *[F.col(f"r.{c}").alias(c) for c in other])
 
 
+def outputs_from_parsed(parsed: DataFrame) -> DataFrame:
+    """One row per search from its latest parsed reply."""
+    latest = latest_replies(parsed.drop("hits"))
+    return latest.select(_stored_dict_term(), "raw_term", "search_date", "status", "n_results")
+
+
 def replay_outputs(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     """One row per replayed search from its latest reply: status and uncapped
     result count; the dictionary term falls back to the typed term."""
-    decoded = decode_replies(latest_replies(responses), "body", cap)
-    return decoded.select(
-        dict_term_fallback(F.col("dict_term"), F.col("raw_term")).alias("dict_term"),
-        "raw_term",
-        "search_date",
-        "status",
-        "n_results",
-    )
+    return outputs_from_parsed(parse_replies(latest_replies(responses), cap))
+
+
+def failures_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Searches whose latest parsed reply failed or was unusable."""
+    latest = latest_replies(parsed.drop("hits"))
+    return latest.where(F.col("status").isin(*UNUSABLE)).select(*SEARCH_KEYS, "status", "attempts", "error")
 
 
 def replay_failures(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     """Dead letters: searches whose latest reply failed or was unusable, with
     the dictionary term as logged, the tries made and the transport error."""
-    decoded = decode_replies(latest_replies(responses), "body", cap)
-    return decoded.where(F.col("status").isin(*UNUSABLE)).select(
-        *SEARCH_KEYS, "status", "attempts", "error"
-    )
+    return failures_from_parsed(parse_replies(latest_replies(responses), cap))
 
 
 def capped_searches(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     """Searches whose latest usable reply held more than ``cap`` hits, so
     stored hits understate the result count."""
-    decoded = decode_replies(latest_replies(responses), "body", cap)
+    decoded = parse_replies(latest_replies(responses), cap)
     return decoded.where((F.col("status") == "ok") & (F.col("n_results") > cap)).select(
         *SEARCH_KEYS, "n_results"
     )
@@ -127,7 +143,7 @@ def capped_searches(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
 
 def retry_summary(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     """Per run and number of tries: replies, failed ones, unusable ones."""
-    decoded = decode_replies(responses, "body", cap)
+    decoded = parse_replies(responses, cap)
     return decoded.groupBy("run_id", "attempts").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_replies"),
         F.count_if(F.col("status") == "failed").cast("bigint").alias("n_failed"),
@@ -137,7 +153,7 @@ def retry_summary(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
 
 def reply_status_by_day(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     """Replies and summed result counts per run, search day and status."""
-    decoded = decode_replies(responses, "body", cap)
+    decoded = parse_replies(responses, cap)
     return decoded.groupBy("run_id", "search_date", "status").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_replies"),
         F.sum("n_results").cast("bigint").alias("n_results_sum"),
@@ -148,10 +164,15 @@ def pending_searches(workload: DataFrame, responses: DataFrame, cap: int = HIT_C
     """Workload searches that still have to be sent.
 
     A search is done once any reply to it is not ``failed``; empty and
-    badly shaped replies count as done. Keys match null-safely.
+    badly shaped replies count as done. Keys match null-safely. Only the
+    replies to workload searches are decoded.
     """
+    keys = workload.select(*[F.col(k).alias(f"_w_{k}") for k in SEARCH_KEYS]).distinct()
+    relevant = responses.select(*SEARCH_KEYS, "body").join(
+        keys, [F.col(k).eqNullSafe(F.col(f"_w_{k}")) for k in SEARCH_KEYS], "left_semi"
+    )
     done = (
-        decode_replies(responses.select(*SEARCH_KEYS, "body"), "body", cap)
+        parse_replies(relevant, cap)
         .where(F.col("status") != "failed")
         .select(*SEARCH_KEYS)
         .distinct()
