@@ -50,7 +50,7 @@ def approx_top_terms(log: DataFrame, share: float = 0.01) -> DataFrame:
     term count in the total but are no candidates. Counting is exact and
     pre-aggregated per partition; only terms above the threshold are kept.
     """
-    unique = unique_searches(log).select("raw_term")
+    unique = unique_searches(log, ["raw_term"])
     # Written once to the checkpoint folder: the total and the filter both
     # read the per-term counts without recomputing the deduplication.
     per_term = unique.groupBy("raw_term").agg(F.count(F.lit(1)).alias("n")).checkpoint()

@@ -21,9 +21,17 @@ LOG_COLUMNS = ["search_id", "dict_term", "raw_term", "ts", "logged_at"]
 WORKLOAD_KEYS = ["dict_term", "raw_term", "search_date"]
 
 
-def unique_searches(log: DataFrame) -> DataFrame:
-    """The log with each ``search_id`` once (copies are identical)."""
-    return log.dropDuplicates(["search_id"])
+def unique_searches(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The log with each ``search_id`` once, keeping ``columns`` (default
+    all).
+
+    Rows sharing a ``search_id`` are identical copies, so a distinct over the
+    id and the kept columns removes them. Unlike keeping the first row per
+    id, it runs as a hash aggregate that combines copies per partition, and
+    only the kept columns are read.
+    """
+    keep = ["search_id", *[c for c in (columns or log.columns) if c != "search_id"]]
+    return log.select(*keep).distinct()
 
 
 def clean_search_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,7 +68,7 @@ def late_log_rows(log: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per search day: searches, those logged more than ``late_after_hours``
     after they happened, and the largest delay in whole seconds."""
     delay_us = _seconds(F.col("logged_at")) - _seconds(F.col("ts"))
-    rows = unique_searches(log).where(F.col("ts").isNotNull())
+    rows = unique_searches(log, ["ts", "logged_at"]).where(F.col("ts").isNotNull())
     return rows.groupBy(search_date(F.col("ts")).alias("search_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(delay_us > late_after_hours * 3600 * 1_000_000).cast("bigint").alias("n_late"),
@@ -71,7 +79,7 @@ def late_log_rows(log: DataFrame, late_after_hours: int = 24) -> DataFrame:
 def term_day_traffic(log: DataFrame) -> DataFrame:
     """Searches per exact term and day (``raw_term, search_date, n_searches``)."""
     return (
-        unique_searches(log)
+        unique_searches(log, ["raw_term", "ts"])
         .where(F.col("raw_term").isNotNull() & F.col("ts").isNotNull())
         .groupBy("raw_term", search_date(F.col("ts")).alias("search_date"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_searches"))
@@ -85,7 +93,7 @@ def term_traffic(log: DataFrame) -> DataFrame:
     row per day for even the hottest term.
     """
     per_day = (
-        unique_searches(log)
+        unique_searches(log, ["raw_term", "ts"])
         .where(F.col("raw_term").isNotNull())
         .groupBy("raw_term", search_date(F.col("ts")).alias("search_date"))
         .agg(F.count(F.lit(1)).alias("n"))
@@ -109,7 +117,7 @@ def top_searched_terms(log: DataFrame, k: int = 100) -> DataFrame:
 def rewrite_pairs(log: DataFrame) -> DataFrame:
     """Rewrites the dictionary applied in live traffic, with how often and on
     how many days each was seen."""
-    rewritten = unique_searches(log).where(
+    rewritten = unique_searches(log, ["dict_term", "raw_term", "ts"]).where(
         F.col("raw_term").isNotNull()
         & F.col("dict_term").isNotNull()
         & (F.col("dict_term") != "")
@@ -128,7 +136,7 @@ def term_variant_groups(log: DataFrame) -> DataFrame:
     """Spellings of one query that differ only in case, spacing, hyphens or
     zero-versus-O, for groups with at least two exact spellings."""
     spellings = (
-        unique_searches(log)
+        unique_searches(log, ["raw_term"])
         .where(F.col("raw_term").isNotNull())
         .groupBy("raw_term")
         .agg(F.count(F.lit(1)).alias("n"))
