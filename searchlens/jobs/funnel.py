@@ -76,6 +76,10 @@ def funnel_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return op.funnel_report(_comparison(spark, base_dir))
 
 
+def rewrite_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    return op.rewrite_effect(_comparison(spark, base_dir))
+
+
 def traffic_weighted_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     log = read_table(spark, base_dir, "search_log")
     return op.traffic_weighted_outcomes(_comparison(spark, base_dir), term_day_traffic(log))
@@ -181,6 +185,15 @@ DICT_MISSES_SQL = _subset_sql("n_baseline = 0")
 CANDIDATE_ONLY_HITS_SQL = _subset_sql("n_baseline = 0 AND n_candidate > 0")
 UNRESOLVED_SEARCHES_SQL = _subset_sql("n_baseline = 0 AND n_candidate = 0")
 
+REWRITE_EFFECT_SQL = f"""
+SELECT dict_term, raw_term, CAST(count(*) AS BIGINT) AS n_searches,
+       CAST(count(*) FILTER (WHERE n_baseline > 0) AS BIGINT) AS n_baseline_found,
+       CAST(count(*) FILTER (WHERE n_candidate > 0) AS BIGINT) AS n_candidate_found,
+       CAST(count(*) FILTER (WHERE n_baseline = 0 AND n_candidate > 0) AS BIGINT) AS n_candidate_only
+FROM comparison WHERE dict_term IS NOT NULL AND raw_term IS NOT NULL AND NOT {_SAME}
+GROUP BY dict_term, raw_term
+"""
+
 ZERO_RESULT_SEARCHES_SQL = """
 SELECT dict_term, raw_term, search_date, n_baseline, n_candidate, 'baseline' AS engine
 FROM comparison WHERE n_baseline = 0

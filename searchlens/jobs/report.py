@@ -112,6 +112,10 @@ def term_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths["full"])
 
 
+def term_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.term_outcome_summary(rep.term_totals(*_counts(spark, base_dir)))
+
+
 def zero_result_top_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     totals = rep.term_totals(*_counts(spark, base_dir))
     traffic = term_traffic(read_table(spark, base_dir, "search_log"))
@@ -200,7 +204,23 @@ SELECT raw_term, CAST(sum(nb) AS BIGINT) AS total_baseline, CAST(sum(nc) AS BIGI
 FROM s GROUP BY raw_term
 """
 
-IMPROVED_TERMS_SQL = f"SELECT * FROM ({TERM_TOTALS_SQL}) t WHERE total_baseline = 0 AND total_candidate > 0"
+TERM_OUTCOME_SUMMARY_SQL = f"""
+WITH t AS ({TERM_TOTALS_SQL}),
+c AS (SELECT CASE WHEN total_baseline IS NULL OR total_candidate IS NULL THEN 'incomplete'
+                  WHEN total_baseline = 0 AND total_candidate > 0 THEN 'improved'
+                  WHEN total_baseline > 0 AND total_candidate = 0 THEN 'regressed'
+                  WHEN total_baseline > 0 AND total_candidate > 0 THEN 'both_answered'
+                  WHEN total_baseline = 0 AND total_candidate = 0 THEN 'neither_answered'
+                  ELSE 'incomplete' END AS term_class, candidate_rows = 0 AS never FROM t),
+k AS (SELECT unnest(['improved', 'regressed', 'both_answered', 'neither_answered', 'incomplete']) AS term_class)
+SELECT k.term_class, CAST(count(c.term_class) AS BIGINT) AS n_terms,
+       CAST(count(*) FILTER (WHERE c.never) AS BIGINT) AS n_never_replayed,
+       CASE WHEN (SELECT count(*) FROM t) > 0
+            THEN floor(1000 * count(c.term_class) / (SELECT count(*) FROM t)) / 10 END AS pct_terms
+FROM k LEFT JOIN c USING (term_class) GROUP BY k.term_class
+"""
+
+IMPROVED_TERMS_SQL =f"SELECT * FROM ({TERM_TOTALS_SQL}) t WHERE total_baseline = 0 AND total_candidate > 0"
 REGRESSED_TERMS_SQL = f"SELECT * FROM ({TERM_TOTALS_SQL}) t WHERE total_baseline > 0 AND total_candidate = 0"
 
 COLLATED_TERM_TOTALS_SQL = """

@@ -285,3 +285,20 @@ def traffic_weighted_outcomes(comparison: DataFrame, term_day_traffic: DataFrame
         ]
     )
     return sums.select(F.inline(rows))
+
+
+def rewrite_effect(comparison: DataFrame) -> DataFrame:
+    """Per dictionary rewrite seen in compared searches (the normalised
+    rewrite differs from the normalised typed query), how many searches it
+    served and how many of them each engine answered.
+
+    Ranks rewrites by the results they bring: a rewrite whose searches the
+    baseline rarely answers is a candidate for removal.
+    """
+    rewritten = comparison.where(F.col("dict_term").isNotNull() & F.col("raw_term").isNotNull() & ~_same())
+    return rewritten.groupBy("dict_term", "raw_term").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_searches"),
+        F.count_if(F.col("n_baseline") > 0).cast("bigint").alias("n_baseline_found"),
+        F.count_if(F.col("n_candidate") > 0).cast("bigint").alias("n_candidate_found"),
+        F.count_if((F.col("n_baseline") == 0) & (F.col("n_candidate") > 0)).cast("bigint").alias("n_candidate_only"),
+    )

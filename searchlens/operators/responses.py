@@ -180,3 +180,16 @@ def pending_searches(workload: DataFrame, responses: DataFrame, cap: int = HIT_C
     w, d = workload.alias("w"), done.alias("d")
     cond = [F.col(f"w.{k}").eqNullSafe(F.col(f"d.{k}")) for k in SEARCH_KEYS]
     return w.join(d, cond, "left_anti").select(*[F.col(f"w.{k}") for k in SEARCH_KEYS])
+
+
+def reply_error_kinds(responses: DataFrame) -> DataFrame:
+    """Per run and kind of transport error (the text before the first colon,
+    ``none`` when the last try succeeded): replies, replies that got no body,
+    and the mean and largest number of tries. No body is decoded."""
+    kind = F.coalesce(F.split(F.col("error"), ":", 2).getItem(0), F.lit("none"))
+    return responses.groupBy("run_id", kind.alias("error_kind")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_replies"),
+        F.count_if(F.col("body").isNull()).cast("bigint").alias("n_without_body"),
+        F.avg("attempts").alias("mean_attempts"),
+        F.max("attempts").cast("int").alias("max_attempts"),
+    )
