@@ -155,6 +155,23 @@ FROM ({_HITS}) h JOIN ({CATALOG_SQL}) c
   ON h.sku IS NOT DISTINCT FROM c.sku AND h.fitment_id IS NOT DISTINCT FROM c.fitment_id
 """
 
+_ORDER = "ORDER BY sku NULLS FIRST, fitment_id NULLS FIRST, label NULLS FIRST"
+
+COLLECT_HITS_SQL = f"""
+SELECT engine, raw_term, list(sku {_ORDER}) AS skus, list(fitment_id {_ORDER}) AS fitment_ids,
+       list(label {_ORDER}) AS labels
+FROM ({ENRICH_HITS_OUTER_SQL}) e WHERE raw_term IS NOT NULL GROUP BY engine, raw_term
+"""
+
+ALIGN_ENGINES_SQL = f"""
+WITH l AS ({COLLECT_HITS_SQL}),
+b AS (SELECT * FROM l WHERE engine = 'baseline'), c AS (SELECT * FROM l WHERE engine = 'candidate')
+SELECT coalesce(b.raw_term, c.raw_term) AS raw_term,
+       b.skus AS skus_baseline, b.fitment_ids AS fitment_ids_baseline, b.labels AS labels_baseline,
+       c.skus AS skus_candidate, c.fitment_ids AS fitment_ids_candidate, c.labels AS labels_candidate
+FROM b FULL OUTER JOIN c ON b.raw_term = c.raw_term
+"""
+
 CATALOG_GAP_HITS_SQL = f"""
 SELECT engine, sku, fitment_id, CAST(count(*) AS BIGINT) AS n_hits, CAST(count(DISTINCT raw_term) AS BIGINT) AS n_terms
 FROM ({_HITS}) h
@@ -220,7 +237,19 @@ SELECT k.term_class, CAST(count(c.term_class) AS BIGINT) AS n_terms,
 FROM k LEFT JOIN c USING (term_class) GROUP BY k.term_class
 """
 
-IMPROVED_TERMS_SQL =f"SELECT * FROM ({TERM_TOTALS_SQL}) t WHERE total_baseline = 0 AND total_candidate > 0"
+TERM_REPORT_SQL = f"""
+WITH a AS ({ALIGN_ENGINES_SQL}), t AS ({TERM_TOTALS_SQL}),
+terms AS (SELECT raw_term FROM a UNION SELECT raw_term FROM t)
+SELECT terms.raw_term, a.skus_baseline, a.fitment_ids_baseline, a.labels_baseline,
+       a.skus_candidate, a.fitment_ids_candidate, a.labels_candidate,
+       t.total_baseline, t.total_candidate,
+       CAST(coalesce(t.baseline_rows, 0) AS BIGINT) AS baseline_rows,
+       CAST(coalesce(t.candidate_rows, 0) AS BIGINT) AS candidate_rows
+FROM terms LEFT JOIN a ON a.raw_term = terms.raw_term
+LEFT JOIN t ON t.raw_term IS NOT DISTINCT FROM terms.raw_term
+"""
+
+IMPROVED_TERMS_SQL = f"SELECT * FROM ({TERM_TOTALS_SQL}) t WHERE total_baseline = 0 AND total_candidate > 0"
 REGRESSED_TERMS_SQL = f"SELECT * FROM ({TERM_TOTALS_SQL}) t WHERE total_baseline > 0 AND total_candidate = 0"
 
 COLLATED_TERM_TOTALS_SQL = """

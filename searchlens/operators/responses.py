@@ -9,9 +9,11 @@ outputs the reply with the greatest ``replied_at`` wins.
 Decoding parses XML and is the costliest step. Each output therefore has two
 forms: one over raw replies, and one (``*_from_parsed``) over replies already
 decoded by ``parse_replies``, so a pipeline that derives several outputs
-parses every body once. Per-search outputs over raw replies first pick each
-search's latest reply (a ``max_by`` aggregate, pre-aggregated per partition)
-and decode only those.
+parses every body once. Per-search outputs decode first and pick each
+search's latest reply afterwards: a latest-row aggregate over a struct runs
+sort-based, and sorting small decoded rows is far cheaper than sorting raw
+bodies, while resent searches are few enough that decoding their older
+replies too costs little.
 """
 
 from __future__ import annotations
@@ -117,7 +119,7 @@ def outputs_from_parsed(parsed: DataFrame) -> DataFrame:
 def replay_outputs(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     """One row per replayed search from its latest reply: status and uncapped
     result count; the dictionary term falls back to the typed term."""
-    return outputs_from_parsed(parse_replies(latest_replies(responses), cap))
+    return outputs_from_parsed(parse_replies(responses, cap))
 
 
 def failures_from_parsed(parsed: DataFrame) -> DataFrame:
@@ -129,14 +131,14 @@ def failures_from_parsed(parsed: DataFrame) -> DataFrame:
 def replay_failures(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     """Dead letters: searches whose latest reply failed or was unusable, with
     the dictionary term as logged, the tries made and the transport error."""
-    return failures_from_parsed(parse_replies(latest_replies(responses), cap))
+    return failures_from_parsed(parse_replies(responses, cap))
 
 
 def capped_searches(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     """Searches whose latest usable reply held more than ``cap`` hits, so
     stored hits understate the result count."""
-    decoded = parse_replies(latest_replies(responses), cap)
-    return decoded.where((F.col("status") == "ok") & (F.col("n_results") > cap)).select(
+    latest = latest_replies(parse_replies(responses, cap).drop("hits"))
+    return latest.where((F.col("status") == "ok") & (F.col("n_results") > cap)).select(
         *SEARCH_KEYS, "n_results"
     )
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.replies import decode_replies
 from searchlens.functions.terms import dict_term_fallback, search_date, truncated_pct
 from searchlens.operators.funnel import FUNNEL_NODES, funnel_counts, node_predicates
-from searchlens.operators.responses import SEARCH_KEYS
+from searchlens.operators.responses import SEARCH_KEYS, spread
 from searchlens.sources.tables import SCHEMAS
 
 STATE_HORIZON = "7 days"
@@ -145,12 +145,13 @@ def stream_replay_outputs(responses: DataFrame, sink: str, checkpoint: str, avai
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy(*SEARCH_KEYS).agg(
-            F.max_by(F.struct("body", "replied_at"), F.col("replied_at")).alias("r")
+        replies = spread(batch.select(*SEARCH_KEYS, "body", "replied_at"), batch.sparkSession.sparkContext.defaultParallelism)
+        decoded = decode_replies(replies).drop("hits", "body")
+        latest = decoded.groupBy(*SEARCH_KEYS).agg(
+            F.max_by(F.struct("status", "n_results", "replied_at"), F.col("replied_at")).alias("r")
         )
-        flat = latest.select(*SEARCH_KEYS, "r.body", "r.replied_at")
-        decoded = decode_replies(flat).drop("hits", "body")
-        decoded.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        flat = latest.select(*SEARCH_KEYS, "r.status", "r.n_results", "r.replied_at")
+        flat.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
 
     writer = responses.writeStream.foreachBatch(write)
     return _run(writer, checkpoint, available_now)
