@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searchlens.jobs.funnel import FUNNEL_COUNTS_SQL
 from searchlens.session import new_output_dir
 from searchlens.sources.tables import table_path
 from searchlens.streaming import streams as st
@@ -47,8 +48,25 @@ def stream_replay_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.read_replay_outputs(spark, sink)
 
 
+_KEPT = "ts IS NOT NULL AND logged_at <= ts + INTERVAL 72 HOURS"
+
+STREAM_WORKLOAD_SQL = f"""
+SELECT DISTINCT dict_term, raw_term, CAST(ts AS DATE) AS search_date FROM search_log WHERE {_KEPT}
+"""
+
+STREAM_TERM_TRAFFIC_SQL = f"""
+SELECT CAST(ts AS DATE) AS search_date, raw_term, CAST(count(*) AS BIGINT) AS n_searches
+FROM (SELECT DISTINCT ON (search_id) * FROM search_log WHERE {_KEPT} AND raw_term IS NOT NULL) u
+GROUP BY ALL
+"""
+
+
 def stream_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     sink, checkpoint = _dirs(spark, "stream_funnel")
     comparison = st.read_stream(spark, table_path(base_dir, "comparison"), "comparison")
     st.stream_funnel(comparison, sink, checkpoint)
     return st.read_funnel(spark, sink)
+
+
+# The stream's final result is the batch tree.
+STREAM_FUNNEL_SQL = FUNNEL_COUNTS_SQL
