@@ -76,6 +76,10 @@ def collect_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.collect_hits(_enriched_folded(spark, base_dir))
 
 
+def hit_entry_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.hit_entry_counts(_enriched_folded(spark, base_dir))
+
+
 def align_engines(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.align_engines(_enriched_folded(spark, base_dir))
 
@@ -163,6 +167,11 @@ SELECT engine, raw_term, list(sku {_ORDER}) AS skus, list(fitment_id {_ORDER}) A
 FROM ({ENRICH_HITS_OUTER_SQL}) e WHERE raw_term IS NOT NULL GROUP BY engine, raw_term
 """
 
+HIT_ENTRY_COUNTS_SQL = f"""
+SELECT engine, raw_term, sku, fitment_id, label, CAST(count(*) AS BIGINT) AS n_hits
+FROM ({ENRICH_HITS_OUTER_SQL}) e WHERE raw_term IS NOT NULL GROUP BY ALL
+"""
+
 ALIGN_ENGINES_SQL = f"""
 WITH l AS ({COLLECT_HITS_SQL}),
 b AS (SELECT * FROM l WHERE engine = 'baseline'), c AS (SELECT * FROM l WHERE engine = 'candidate')

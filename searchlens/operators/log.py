@@ -167,8 +167,9 @@ def replay_workload(
     end keeps only that midnight of the last day; pass ``end_inclusive=False``
     for half-open daily windows, and ``None`` for an open bound. Searches
     without a time are never replayed. Terms compare exactly and a null term
-    is a value of its own. Rows come ordered by day. The time filter reaches
-    the Parquet scan.
+    is a value of its own. Rows come ordered by day; the terms break ties so
+    that the range partitioner can split a busy day over several tasks. The
+    time filter reaches the Parquet scan.
     """
     ts = F.col("ts")
     keep = ts.isNotNull()
@@ -180,7 +181,7 @@ def replay_workload(
         log.where(keep)
         .select("dict_term", "raw_term", search_date(ts).alias("search_date"))
         .distinct()
-        .orderBy("search_date")
+        .orderBy("search_date", "raw_term", "dict_term")
     )
 
 
