@@ -50,12 +50,20 @@ def dict_term_fallback(dict_term: Column, raw_term: Column) -> Column:
     return F.coalesce(F.nullif(dict_term, F.lit("")), raw_term)
 
 
-def product_label(product_name: Column, model_name: Column) -> Column:
+def product_label(product_name: Column, model_name: Column, legacy: bool = False) -> Column:
     """Product name, one space, model name; a null part is left out, and the
-    label is null only when both parts are."""
-    return F.when(product_name.isNull() & model_name.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat_ws(" ", product_name, model_name)
-    )
+    label is null only when both parts are.
+
+    ``legacy`` reproduces labels made by stringifying both parts: ``nan nan``
+    when both are missing and the word ``None`` for a single missing part.
+    """
+    both_missing = product_name.isNull() & model_name.isNull()
+    if legacy:
+        none = F.lit("None")
+        return F.when(both_missing, F.lit("nan nan")).otherwise(
+            F.concat(F.coalesce(product_name, none), F.lit(" "), F.coalesce(model_name, none))
+        )
+    return F.when(both_missing, F.lit(None).cast("string")).otherwise(F.concat_ws(" ", product_name, model_name))
 
 
 def truncated_pct(n: Column, total: Column) -> Column:

@@ -154,11 +154,27 @@ def _ntz(value: str | datetime) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def time_window(
+    log: DataFrame, start: str | datetime | None, end: str | datetime | None, end_inclusive: bool = True
+) -> DataFrame:
+    """Log rows with ``start <= ts <= end`` (``< end`` unless
+    ``end_inclusive``), comparing full timestamps; ``None`` leaves a bound
+    open and rows without a time are dropped. The filter reaches the scan."""
+    ts = F.col("ts")
+    keep = ts.isNotNull()
+    if start is not None:
+        keep = keep & (ts >= _ntz(start))
+    if end is not None:
+        keep = keep & (ts <= _ntz(end) if end_inclusive else ts < _ntz(end))
+    return log.where(keep)
+
+
 def replay_workload(
     log: DataFrame,
     start: str | datetime | None,
     end: str | datetime | None,
     end_inclusive: bool = True,
+    collation: str | None = None,
 ) -> DataFrame:
     """Searches to replay: distinct dictionary term, raw term and day of the
     searches logged between ``start`` and ``end``.
@@ -170,19 +186,21 @@ def replay_workload(
     is a value of its own. Rows come ordered by day; the terms break ties so
     that the range partitioner can split a busy day over several tasks. The
     time filter reaches the Parquet scan.
+
+    With a ``collation`` such as ``UTF8_LCASE_RTRIM``, terms equal under it
+    are one search, shown by their smallest spelling in binary order.
     """
-    ts = F.col("ts")
-    keep = ts.isNotNull()
-    if start is not None:
-        keep = keep & (ts >= _ntz(start))
-    if end is not None:
-        keep = keep & (ts <= _ntz(end) if end_inclusive else ts < _ntz(end))
-    return (
-        log.where(keep)
-        .select("dict_term", "raw_term", search_date(ts).alias("search_date"))
-        .distinct()
-        .orderBy("search_date", "raw_term", "dict_term")
+    rows = time_window(log, start, end, end_inclusive).select(
+        "dict_term", "raw_term", search_date(F.col("ts")).alias("search_date")
     )
+    if collation is None:
+        distinct = rows.distinct()
+    else:
+        distinct = rows.groupBy(
+            F.collate("dict_term", collation).alias("_d"), F.collate("raw_term", collation).alias("_r"), "search_date"
+        ).agg(F.min("dict_term").alias("dict_term"), F.min("raw_term").alias("raw_term"))
+        distinct = distinct.select("dict_term", "raw_term", "search_date")
+    return distinct.orderBy("search_date", "raw_term", "dict_term")
 
 
 def request_bodies(workload: DataFrame, user_id: str = "Test", client_id: str = "Test") -> DataFrame:

@@ -55,15 +55,22 @@ def _stored_dict_term():
     return dict_term_fallback(F.col("dict_term"), F.col("raw_term")).alias("dict_term")
 
 
-def counts_from_parsed(parsed: DataFrame) -> DataFrame:
-    """One count row per parsed reply, the dictionary term as stored."""
-    return parsed.select("run_id", _stored_dict_term(), "raw_term", "search_date", "status", "n_results")
+def counts_from_parsed(parsed: DataFrame, failures_as_zero: bool = False) -> DataFrame:
+    """One count row per parsed reply, the dictionary term as stored.
+
+    ``failures_as_zero`` records a failed reply as zero results instead of
+    a null count, the way an outage looked in older stored counts.
+    """
+    n = F.col("n_results")
+    if failures_as_zero:
+        n = F.when(F.col("status") == "failed", F.lit(0).cast("bigint")).otherwise(n)
+    return parsed.select("run_id", _stored_dict_term(), "raw_term", "search_date", "status", n.alias("n_results"))
 
 
-def search_counts(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
+def search_counts(responses: DataFrame, cap: int = HIT_CAP, failures_as_zero: bool = False) -> DataFrame:
     """One count row per stored reply; the count is null unless the reply was
     usable. The stored dictionary term falls back to the typed term."""
-    return counts_from_parsed(parse_replies(responses, cap))
+    return counts_from_parsed(parse_replies(responses, cap), failures_as_zero)
 
 
 def hits_from_parsed(parsed: DataFrame, market: str = "Peru", cap: int = HIT_CAP) -> DataFrame:

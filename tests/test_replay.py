@@ -65,6 +65,31 @@ def test_workload_window_bounds(spark):
     assert d4 not in {r.search_date for r in half_open.collect()}
 
 
+def test_workload_with_case_and_trailing_space_collation(spark):
+    day = T(2024, 1, 3, 1)
+    log = _log(spark, [(1, "BOLT", "Bolt", day, day), (2, "BOLT", "bolt ", day, day), (3, "BOLT", " bolt", day, day)])
+    exact = replay_workload(log, None, None)
+    folded = replay_workload(log, None, None, collation="UTF8_LCASE_RTRIM")
+    assert exact.count() == 3
+    assert sorted(r.raw_term for r in folded.collect()) == [" bolt", "Bolt"]
+
+
+def test_failures_as_zero(spark):
+    schema = SCHEMAS["responses"]
+    data = [("r", "A", "a", dt.date(2024, 1, 1), None, 10, "x", T(2024, 7, 1))]
+    df = spark.createDataFrame(data, schema)
+    assert search_counts(df).first().n_results is None
+    assert search_counts(df, failures_as_zero=True).first().n_results == 0
+
+
+def test_legacy_labels(spark):
+    from searchlens.functions.terms import product_label
+
+    df =spark.createDataFrame([("A", "B"), ("A", None), (None, None)], "n string, m string")
+    got = [r.l for r in df.select(product_label(F.col("n"), F.col("m"), legacy=True).alias("l")).collect()]
+    assert got == ["A B", "A None", "nan nan"]
+
+
 def test_request_bodies_keep_the_typed_term(spark):
     workload = spark.createDataFrame(
         [("X", "  Piñón x ", dt.date(2024, 1, 2)), ("Y", None, dt.date(2024, 1, 2))],
