@@ -84,6 +84,26 @@ def test_restart_from_checkpoint_does_not_double_count(spark, small_dir, scratch
     assert got["total"] == read_table(spark, small_dir, "comparison").count()
 
 
+def test_workload_stream_restart_emits_each_search_once(spark, small_dir, scratch):
+    source = os.path.join(scratch, "log")
+    os.makedirs(source)
+    log = read_table(spark, small_dir, "search_log")
+    # The log arrives in two files; the second run picks up only the new one.
+    ordered = log.orderBy("logged_at").collect()
+    half = len(ordered) // 2
+    schema = log.schema
+    spark.createDataFrame(ordered[:half], schema).write.parquet(os.path.join(source, "a"))
+    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
+    st.stream_workload(st.read_stream(spark, os.path.join(source, "*"), "search_log"), sink, ck)
+    spark.createDataFrame(ordered[half:], schema).write.parquet(os.path.join(source, "b"))
+    st.stream_workload(st.read_stream(spark, os.path.join(source, "*"), "search_log"), sink, ck)
+    st.stream_workload(st.read_stream(spark, os.path.join(source, "*"), "search_log"), sink, ck)
+    got = spark.read.parquet(sink)
+    expected = _kept(log).select("dict_term", "raw_term", search_date(F.col("ts")).alias("d")).distinct()
+    assert got.count() == got.distinct().count()
+    assert spark_rows(got) == spark_rows(expected)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_approximate_figures_within_bounds(spark, request, folder):
     base = request.getfixturevalue(folder)
