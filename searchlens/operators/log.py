@@ -193,10 +193,10 @@ def replay_workload(
     rows = time_window(log, start, end, end_inclusive).select(
         "dict_term", "raw_term", search_date(F.col("ts")).alias("search_date")
     )
-    if collation is None:
-        distinct = rows.distinct()
-    else:
-        distinct = rows.groupBy(
+    distinct = rows.distinct()
+    if collation is not None:
+        # Exact searches first (a hash aggregate), then folded by collation.
+        distinct = distinct.groupBy(
             F.collate("dict_term", collation).alias("_d"), F.collate("raw_term", collation).alias("_r"), "search_date"
         ).agg(F.min("dict_term").alias("dict_term"), F.min("raw_term").alias("raw_term"))
         distinct = distinct.select("dict_term", "raw_term", "search_date")
