@@ -34,7 +34,7 @@ def stream_term_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     unique_sink = os.path.join(out, "unique")
     log = st.read_stream(spark, table_path(base_dir, "search_log"), "search_log")
     st.stream_unique_searches(log, unique_sink, os.path.join(out, "unique_checkpoint"))
-    unique = spark.readStream.schema(spark.read.parquet(unique_sink).schema).parquet(unique_sink)
+    unique = spark.readStream.schema(st.UNIQUE_SEARCH_SCHEMA).parquet(unique_sink)
     counts_sink = os.path.join(out, "counts")
     st.stream_term_traffic(unique, counts_sink, os.path.join(out, "counts_checkpoint"))
     current = st.latest_versions(spark, counts_sink, ["search_date", "raw_term"])

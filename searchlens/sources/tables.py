@@ -61,9 +61,45 @@ SCHEMAS: dict[str, T.StructType] = {
     "vehicle_model": _schema(("model_id", _L), ("model_name", _S)),
     "fitment": _schema(("fitment_id", _L), ("sku", _S), ("model_id", _L)),
     "error_log": _schema(("value", _S)),
+    # Tables this library writes.
+    "clean_search_log": _schema(
+        ("search_id", _L), ("dict_term", _S), ("raw_term", _S), ("ts", _TS), ("logged_at", _TS), ("search_date", _D)
+    ),
+    "parsed_replies": _schema(
+        ("run_id", _S),
+        ("dict_term", _S),
+        ("raw_term", _S),
+        ("search_date", _D),
+        ("attempts", T.IntegerType()),
+        ("error", _S),
+        ("replied_at", _TS),
+        ("status", _S),
+        ("n_results", _L),
+        ("hits", T.ArrayType(T.StructType([T.StructField("sku", _S), T.StructField("fitment_id", _L)]))),
+    ),
+    "stored_counts": _schema(
+        ("run_id", _S), ("dict_term", _S), ("raw_term", _S), ("search_date", _D), ("status", _S), ("n_results", _L)
+    ),
+    "stored_hits": _schema(
+        ("run_id", _S),
+        ("search_date", _D),
+        ("raw_term", _S),
+        ("dict_term", _S),
+        ("sku", _S),
+        ("fitment_id", _L),
+        ("market", _S),
+        ("hit_rank", T.IntegerType()),
+    ),
 }
 
 
+def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a table this library wrote (possibly partitioned, possibly
+    empty) with its declared schema, columns in declared order."""
+    schema = SCHEMAS[name]
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 

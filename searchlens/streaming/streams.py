@@ -29,6 +29,9 @@ from searchlens.sources.tables import SCHEMAS
 
 STATE_HORIZON = "7 days"
 
+# Rows written by ``stream_unique_searches``.
+UNIQUE_SEARCH_SCHEMA = "search_id bigint, raw_term string, search_date date, day_ts timestamp"
+
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table's files as a stream, with the table's declared schema.

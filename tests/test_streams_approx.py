@@ -66,7 +66,7 @@ def test_restart_from_checkpoint_does_not_double_count(spark, small_dir, scratch
 
     def run():
         st.stream_unique_searches(st.read_stream(spark, source, "search_log"), unique_sink, unique_ck)
-        unique = spark.readStream.schema(spark.read.parquet(unique_sink).schema).parquet(unique_sink)
+        unique = spark.readStream.schema(st.UNIQUE_SEARCH_SCHEMA).parquet(unique_sink)
         st.stream_term_traffic(unique, counts_sink, counts_ck)
         return st.latest_versions(spark, counts_sink, ["search_date", "raw_term"])
 
