@@ -40,8 +40,11 @@ _PROLOG = _WS + r"(?:<\?xml[^>]*\?>)?" + _WS
 _ROOT_NAME = "^" + _PROLOG + r"<([^ \t\r\n/>]+)"
 # A busqueda root holding nothing but whitespace.
 _EMPTY_ROOT = "^" + _PROLOG + r"<busqueda" + _WS + r"(?:/>|>" + _WS + r"</busqueda" + _WS + r">)" + _WS + "$"
-# The document ends where the busqueda root closes.
-_ROOT_CLOSED = r"(?:</busqueda" + _WS + r">|<busqueda[^<>]*/>)" + _WS + "$"
+# The document ends where the busqueda root closes: "</busqueda>" (spaces
+# allowed before ">") or a self-closed "<busqueda .../>", then only
+# whitespace. Matched on the reversed text, anchored at its start, so only
+# the document's tail is read rather than every position being tried.
+_ROOT_CLOSED_REVERSED = "^" + _WS + r"(?:>" + _WS + r"adeuqsub/<|>/[^<>]*adeuqsub<)"
 
 
 def reply_xml(body: Column) -> Column:
@@ -77,7 +80,7 @@ def decode_replies(df: DataFrame, body: str = "body", cap: int = HIT_CAP) -> Dat
         xml.isNotNull()
         & F.col("_parsed._corrupt_record").isNull()
         & (F.regexp_extract(xml, _ROOT_NAME, 1) == F.lit("busqueda"))
-        & xml.rlike(_ROOT_CLOSED)
+        & F.reverse(xml).rlike(_ROOT_CLOSED_REVERSED)
     )
     missing_code = F.exists(
         F.slice(F.coalesce(rows, F.array()), 1, cap),
