@@ -60,14 +60,16 @@ def search_log_duplicates(log: DataFrame) -> DataFrame:
     )
 
 
-def _seconds(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp"))
+def _micros_between(start: Column, end: Column) -> Column:
+    """Exact microseconds from ``start`` to ``end``; zone-less times need no
+    session time zone, so daylight-saving changes cannot shift the result."""
+    return F.timestamp_diff("MICROSECOND", start, end)
 
 
 def late_log_rows(log: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per search day: searches, those logged more than ``late_after_hours``
     after they happened, and the largest delay in whole seconds."""
-    delay_us = _seconds(F.col("logged_at")) - _seconds(F.col("ts"))
+    delay_us = _micros_between(F.col("ts"), F.col("logged_at"))
     rows = unique_searches(log, ["ts", "logged_at"]).where(F.col("ts").isNotNull())
     return rows.groupBy(search_date(F.col("ts")).alias("search_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),

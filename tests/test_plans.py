@@ -47,6 +47,20 @@ def test_each_reply_is_parsed_once(spark, small_dir):
         assert _plan(df).count("from_xml(") == 1
 
 
+@pytest.mark.parametrize("job,sql", [(log.late_log_rows, log.LATE_LOG_ROWS_SQL), (log.replay_workload, log.REPLAY_WORKLOAD_SQL)])
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir, job, sql):
+    from compare import duckdb_rows
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone with daylight-saving changes.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = spark_rows(job(spark, odd_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == duckdb_rows(sql, odd_dir)[1]
+
+
 @pytest.mark.parametrize("job", [report.term_report, report.collect_hits, log.top_searched_terms, funnel.daily_funnel])
 def test_results_do_not_depend_on_partitioning(spark, small_dir, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")
