@@ -155,6 +155,23 @@ def test_replay_retries_and_records_outcomes(spark):
     assert {r.raw_term: r["count"] for r in hits} == {"flaky": 1, "many": 30, "one": 1}
 
 
+def test_url_transport_through_the_replay(spark, scratch):
+    from searchlens.operators.replay import HttpTransport
+
+    # A reply file made up for the test, read through a file URL, so the
+    # transport runs end to end without any server.
+    reply = _reply(["007"])
+    path = os.path.join(scratch, "reply.json")
+    with open(path, "w") as f:
+        f.write(reply)
+    requests = request_bodies(_workload(spark))
+    got = replay_searches(requests, HttpTransport(f"file://{path}", timeout_s=5), 2, "run-u", delay_s=0).collect()
+    assert {r.body for r in got} == {reply} and {r.attempts for r in got} == {1}
+    missing = HttpTransport(f"file://{os.path.join(scratch, 'absent.json')}", timeout_s=5)
+    failed = replay_searches(requests, missing, 2, "run-u", attempts=3, delay_s=0).collect()
+    assert all(r.body is None and r.attempts == 3 and r.error.startswith("URLError") for r in failed)
+
+
 def test_pipeline_writes_outputs_and_reruns_replace(spark, scratch):
     log = _log(
         spark,
