@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.terms import product_label
 
-ENGINES = ("baseline", "candidate")
-
 
 def build_catalog(
     product: DataFrame, fitment: DataFrame, vehicle_model: DataFrame, product_name: DataFrame
