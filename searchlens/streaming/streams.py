@@ -130,7 +130,12 @@ def stream_term_traffic(unique: DataFrame, sink: str, checkpoint: str, available
 
 def latest_versions(spark: SparkSession, sink: str, keys: list[str], order: str = "batch_id") -> DataFrame:
     """Current rows of a versioned sink: per key, the row of the newest
-    batch (or greatest ``order``)."""
+    batch (or greatest ``order``).
+
+    A long-running stream keeps adding batch folders; a scheduled job can
+    write this view to a table of its own and readers use that table, so
+    they never scan the whole history.
+    """
     versions = spark.read.parquet(sink)
     other = [c for c in versions.columns if c not in keys and c != order]
     latest = versions.groupBy(*keys).agg(
