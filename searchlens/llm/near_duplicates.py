@@ -28,7 +28,8 @@ from searchlens.llm.words import mix, shingles, texts
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, ROWS = 40, 5  # a pair at similarity 0.75 shares no band in 2 of 100,000 cases
-SIGNATURE_MARGIN = 0.18  # six standard deviations of the signature's estimate
+SIGNATURE_MARGIN = 0.125  # four standard deviations of the signature's estimate
+MORE_HUBS = 8  # times as many hubs in each further round
 
 _random = np.random.default_rng(20240501)
 _FACTORS = _random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -111,22 +112,26 @@ def _hub_pairs(entries: DataFrame, classes: DataFrame | None, hubs_per_band: int
     """Members of each band that spans several classes, paired with hubs of others.
 
     A hub comes from the band's smallest class, so that one stray document is
-    compared with a large class once instead of the other way round.
+    compared with a large class once instead of the other way round. Within a
+    class it is the document of lowest ``rank``, the one that shares most bands:
+    edited copies resemble their original more than each other.
     """
     if classes is None:
         placed = entries.withColumn("class", F.col("doc_id"))
     else:
         placed = entries.join(classes.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
-            "band", "doc_id", F.coalesce("component", "doc_id").alias("class")
+            "band", "doc_id", "rank", F.coalesce("component", "doc_id").alias("class")
         )
-    slot = F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(hubs_per_band))
-    sizes = placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("hub"))
-    slots = sizes.groupBy("band", slot.alias("slot")).agg(
+    slot = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(hubs_per_band))
+    sizes = placed.groupBy("band", slot.alias("slot"), "class").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("rank", "doc_id")).alias("hub")
+    )
+    slots = sizes.groupBy("band", "slot").agg(
         F.min(F.struct("n", "hub", "class")).alias("least"), F.min("class").alias("low"), F.max("class").alias("high")
     )
     spanning = slots.groupBy("band").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
     hubs = slots.join(spanning.select("band"), "band").select(
-        "band", F.col("least.hub").alias("hub"), F.col("least.class").alias("hub_class")
+        "band", F.col("least.hub.doc_id").alias("hub"), F.col("least.class").alias("hub_class")
     )
     return placed.join(hubs, "band").where("class <> hub_class").select("band", "hub", "doc_id")
 
@@ -153,22 +158,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     owners = usable.join(firsts.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"], "left_semi")
     entries = owners.select("doc_id", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    entries = staging.save(entries.join(shared.select("band"), "band").select("band", "doc_id").distinct())
-    members = staging.save(entries.select("doc_id").distinct())
+    shared = entries.groupBy("band").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")
+    )
+    entries = staging.save(entries.join(shared.where("low < high"), "band").select("band", "doc_id", "n").distinct())
+    ranks = staging.save(entries.groupBy("doc_id").agg((-F.sum("n")).alias("rank")))
+    members = ranks.select("doc_id")
+    entries = entries.select("band", "doc_id").join(ranks, "doc_id")
     signatures = staging.save(owners.select("doc_id", "signature").join(members, "doc_id", "left_semi"))
     candidates = staging.save(source.join(members, "doc_id", "left_semi"))
 
-    links, classes, turn = None, None, 0
+    links, classes, tested, turn = None, None, None, 0
     while True:
-        compared = staging.save(_hub_pairs(entries, classes, 2**turn, turn))
+        compared = staging.save(_hub_pairs(entries, classes, MORE_HUBS ** min(turn, 20), turn))
         pairs = compared.select("hub", "doc_id").distinct()
         if pairs.isEmpty():
             break
+        if tested is not None:
+            pairs = pairs.join(tested, ["hub", "doc_id"], "left_anti")
         hub_side = signatures.select(F.col("doc_id").alias("hub"), F.col("signature").alias("hub_signature"))
         likely = staging.save(
             pairs.join(signatures, "doc_id").join(hub_side, "hub").mapInArrow(_agreeing, "hub long, doc_id long")
         )
+        turned = likely.select(F.col("doc_id").alias("hub"), F.col("hub").alias("doc_id"))
+        tested = likely.union(turned) if tested is None else tested.union(likely).union(turned)
         hub_texts = candidates.join(likely.select(F.col("hub").alias("doc_id")).distinct(), "doc_id", "left_semi")
         hub_texts = hub_texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text"))
         found = staging.save(
