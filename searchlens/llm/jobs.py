@@ -4,13 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlens.llm import mixing, near_duplicates, quality_rules, site_lines
+from searchlens.llm import (
+    backoff,
+    decontamination,
+    kneser_ney,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    repeated_passages,
+    site_lines,
+)
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
+def find_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages that documents share, with what can be removed."""
+    return repeated_passages.repeated_passages(documents(spark, base_dir))
+
+
+def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item."""
+    items = decontamination.question_and_answer(spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    return decontamination.find_leaks(documents(spark, base_dir), items)
+
+
 def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text counts and the quality verdict of every document."""
     return quality_rules.quality_rules(documents(spark, base_dir))
@@ -29,3 +49,13 @@ def find_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in training order, sources interleaved by weight."""
     return mixing.mix_sources(documents(spark, base_dir))
+
+
+def classify_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and the verdict."""
+    return kneser_ney.classify_quality(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet"))
+
+
+def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How usual each document's wording is in the corpus."""
+    return backoff.backoff_scores(documents(spark, base_dir))

@@ -71,7 +71,7 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
     )
 
 
-def quality_rules(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+def quality_rules(docs: DataFrame, rules: list[Rule] | None = None, keep: list[str] | None = None) -> DataFrame:
     """Counts of every text, the base verdict, and whether all rules keep it.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns are ignored.
@@ -79,12 +79,16 @@ def quality_rules(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``,
     ``n_stop_words``, ``n_lines`` and ``failed_rules``, one row per input row.
 
+    With ``keep``, the result is these columns of ``docs`` and ``kept``, so that the
+    rules filter rows without a join.
+
     A null text counts as an empty one; both fail the base rules. A null or
     unknown ``lang`` has no stop words to look for, and that rule then passes.
     Repeated rows are each judged; an empty table gives an empty result.
     """
     rules = RULES if rules is None else rules
-    counted = docs.select("doc_id", "lang", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    held = F.struct(*[F.col(f"`{c}`") for c in keep or ["doc_id"]]).alias("row")
+    counted = docs.select(held, "doc_id", "lang", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     counted = counted.withColumn("words", F.array_remove(F.split("text", SPACE), "")).withColumn(
         "lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x09-\x0D\x20]"))
     )
@@ -93,6 +97,7 @@ def quality_rules(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
         found = F.expr(f"size(filter(words, w -> lower(w) IN ({', '.join(map(repr, listed))})))")
         stops = F.when(F.col("lang") == lang, found.cast("long")).otherwise(stops)
     counted = _repeated_words(counted).select(
+        "row",
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -106,12 +111,14 @@ def quality_rules(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
     failed = F.array_compact(F.array(*[F.when(~rule.passes(), F.lit(rule.name)) for rule in rules]))
-    return (
+    judged = (
         counted.withColumn("base_failed", base_failed)
         .withColumn("failed_rules", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-        .select(
-            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-            "n_stop_words", "n_lines", "failed_rules",
-        )
+    )
+    if keep is not None:
+        return judged.select("row.*", "kept")
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_stop_words", "n_lines", "failed_rules",
     )
