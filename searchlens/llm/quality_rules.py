@@ -107,6 +107,9 @@ def quality_rules(docs: DataFrame, rules: list[Rule] | None = None, keep: list[s
         stops.alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
     )
+    # A filter on the verdict can't cross a generator; moved below the counts, it
+    # would compute them anew for every use.
+    counted = counted.select(F.inline(F.array(F.struct(*counted.columns))))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
