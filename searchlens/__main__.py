@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("base_dir", help="folder holding the input tables")
     parser.add_argument("output", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="overrides the master of the submit command")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"searchlens-{args.job}", args.shuffle_partitions)

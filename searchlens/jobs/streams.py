@@ -37,8 +37,7 @@ def stream_term_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     unique = spark.readStream.schema(st.UNIQUE_SEARCH_SCHEMA).parquet(unique_sink)
     counts_sink = os.path.join(out, "counts")
     st.stream_term_traffic(unique, counts_sink, os.path.join(out, "counts_checkpoint"))
-    current = st.latest_versions(spark, counts_sink, ["search_date", "raw_term"])
-    return current.select("search_date", "raw_term", "n_searches")
+    return st.read_term_traffic(spark, counts_sink)
 
 
 def stream_replay_outputs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def _send_partition(
     delay_s: float,
 ) -> Iterator[pd.DataFrame]:
     import time
-    from datetime import datetime
+    from datetime import datetime, timezone
 
     import pandas as pd
 
@@ -93,7 +93,7 @@ def _send_partition(
                     "body": reply,
                     "attempts": tries,
                     "error": error,
-                    "replied_at": datetime.now(),
+                    "replied_at": datetime.now(timezone.utc).replace(tzinfo=None),
                 }
             )
         frame = pd.DataFrame(

@@ -28,16 +28,18 @@ SEARCH_KEYS = ["dict_term", "raw_term", "search_date"]
 UNUSABLE = ("failed", "bad_shape")
 
 
-def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` when it has fewer.
+DECODE_PARTITIONS = "searchlens.decodePartitions"
 
-    Decoding is CPU-bound; a scan of few large files gives few tasks, and
-    spreading the rows first lets every core parse. A scan that already has
-    enough splits, as on a cluster reading many files, is left alone.
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt over as many partitions as the session setting
+    ``searchlens.decodePartitions`` says; unchanged without it.
+
+    Decoding is CPU-bound. Set it when replies lie in few large files that a
+    scan can't split; it costs a shuffle of the raw replies.
     """
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
+    partitions = df.sparkSession.conf.get(DECODE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def parse_replies(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:

@@ -23,18 +23,20 @@ DEFAULT_CONF = {
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "searchlens",
     shuffle_partitions: int = 8,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Return a session configured for the search-quality jobs.
 
-    On a cluster, pass ``master`` from the submit command and size
-    ``shuffle_partitions`` so that one shuffle partition stays around
+    Without ``master``, the one of the submit command holds, or all local
+    cores if there is none. On a cluster, size ``shuffle_partitions`` so that one shuffle partition stays around
     128-256 MB at the data size being processed.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})

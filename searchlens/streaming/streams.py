@@ -27,10 +27,8 @@ from searchlens.operators.funnel import FUNNEL_NODES, funnel_counts, node_predic
 from searchlens.operators.responses import SEARCH_KEYS, spread
 from searchlens.sources.tables import SCHEMAS
 
-STATE_HORIZON = "7 days"
-
 # Rows written by ``stream_unique_searches``.
-UNIQUE_SEARCH_SCHEMA = "search_id bigint, raw_term string, search_date date, day_ts timestamp"
+UNIQUE_SEARCH_SCHEMA = "search_id bigint, raw_term string, search_date date"
 
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,15 +50,23 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int
 
 def kept_log_rows(log: DataFrame, late_after_hours: int = 72) -> DataFrame:
     """Log rows with a time that reached the log within ``late_after_hours``,
-    with their day as a timestamp for the watermark."""
+    with the time of their arrival for the watermark.
+
+    Search times can lie in the future or far back; a watermark on them would
+    drop valid rows. Arrival times only move on."""
     on_time = F.col("logged_at") <= F.col("ts") + F.expr(f"INTERVAL {late_after_hours} HOURS")
     return (
         log.where(F.col("ts").isNotNull() & on_time)
         .withColumn("search_date", search_date(F.col("ts")))
-        .withColumn("day_ts", F.col("search_date").cast("timestamp"))
+        .withColumn("arrived", F.col("logged_at").cast("timestamp"))
     )
 
 
+def _horizon(late_after_hours: int) -> str:
+    """How long a search can reappear: its day, the allowed delay, and a day to spare."""
+    return f"{late_after_hours + 48} hours"
+
+
 def _run(writer, checkpoint: str, available_now: bool):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -77,10 +83,10 @@ def stream_workload(
     day) as the log arrives, emitting each search once."""
     rows = (
         kept_log_rows(log, late_after_hours)
-        .select("dict_term", "raw_term", "search_date", "day_ts")
-        .withWatermark("day_ts", STATE_HORIZON)
-        .dropDuplicates(["dict_term", "raw_term", "search_date", "day_ts"])
-        .drop("day_ts")
+        .select("dict_term", "raw_term", "search_date", "arrived")
+        .withWatermark("arrived", _horizon(late_after_hours))
+        .dropDuplicatesWithinWatermark(["dict_term", "raw_term", "search_date"])
+        .drop("arrived")
     )
     writer = rows.writeStream.format("parquet").option("path", sink).outputMode("append")
     return _run(writer, checkpoint, available_now)
@@ -91,15 +97,16 @@ def stream_unique_searches(
 ):
     """Kept log rows with each ``search_id`` once, as a Parquet stream.
 
-    Copies of a search share its time, so deduplication state lives only as
+    Copies of a search share its arrival time, so deduplication state lives only as
     long as the watermark allows.
     """
     rows = (
         kept_log_rows(log, late_after_hours)
         .where(F.col("raw_term").isNotNull())
-        .select("search_id", "raw_term", "search_date", "day_ts")
-        .withWatermark("day_ts", STATE_HORIZON)
+        .select("search_id", "raw_term", "search_date", "arrived")
+        .withWatermark("arrived", _horizon(late_after_hours))
         .dropDuplicatesWithinWatermark(["search_id"])
+        .drop("arrived")
     )
     writer = rows.writeStream.format("parquet").option("path", sink).outputMode("append")
     return _run(writer, checkpoint, available_now)
@@ -115,17 +122,21 @@ def _versioned_sink(path: str) -> Callable[[DataFrame, int], None]:
 def stream_term_traffic(unique: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Running searches per term and day, from the stream of unique searches.
 
-    Each batch writes the updated counts of the terms it touched; the newest
-    version of a term and day is its current count.
+    Each batch writes the counts of its own rows, so the stream keeps no state
+    and has no row to drop; ``read_term_traffic`` adds the batches up.
     """
-    counts = (
-        unique.withWatermark("day_ts", STATE_HORIZON)
-        .groupBy("day_ts", "search_date", "raw_term")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_searches"))
-        .drop("day_ts")
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_versioned_sink(sink))
-    return _run(writer, checkpoint, available_now)
+    write = _versioned_sink(sink)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("search_date", "raw_term").agg(F.count(F.lit(1)).alias("n_searches")), batch_id)
+
+    return _run(unique.writeStream.foreachBatch(count), checkpoint, available_now)
+
+
+def read_term_traffic(spark: SparkSession, sink: str) -> DataFrame:
+    """Current searches per term and day."""
+    counts = spark.read.parquet(sink)
+    return counts.groupBy("search_date", "raw_term").agg(F.sum("n_searches").alias("n_searches"))
 
 
 def latest_versions(spark: SparkSession, sink: str, keys: list[str], order: str = "batch_id") -> DataFrame:
@@ -153,7 +164,7 @@ def stream_replay_outputs(responses: DataFrame, sink: str, checkpoint: str, avai
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        replies = spread(batch.select(*SEARCH_KEYS, "body", "replied_at"), batch.sparkSession.sparkContext.defaultParallelism)
+        replies = spread(batch.select(*SEARCH_KEYS, "body", "replied_at"))
         decoded = decode_replies(replies).drop("hits", "body")
         latest = decoded.groupBy(*SEARCH_KEYS).agg(
             F.max_by(F.struct("status", "n_results", "replied_at"), F.col("replied_at")).alias("r")

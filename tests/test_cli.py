@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 from searchlens.__main__ import available_jobs
 
@@ -21,3 +23,10 @@ def test_runner_writes_csv(spark, small_dir, scratch):
     write_table(available_jobs()["funnel_counts"](spark, small_dir), out, "csv")
     back = spark.read.option("header", "true").csv(out)
     assert back.count() == 7 and back.columns == ["node", "parent", "depth", "n", "pct"]
+
+
+def test_submitted_master_is_kept():
+    code = "from searchlens.session import build_session; print('MASTER', build_session().sparkContext.master)"
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": "--master local[2] pyspark-shell"}
+    done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=120)
+    assert "MASTER local[2]" in done.stdout

@@ -9,13 +9,12 @@ from searchlens.sources.tables import SCHEMAS
 
 DAY = dt.date(2024, 4, 1)
 
-# (dict_term, raw_term, norm_dict, norm_raw, same); the first four pairs are
-# typical logged rewrites, the rest exercise one rule each.
+# (dict_term, raw_term, norm_dict, norm_raw, same); made up, one rule or two each.
 NORMALISATION = [
-    (" 4883O73ROO ", "4883073R00 ", "4883O73ROO", "4883O73ROO", True),
-    (" METAL BIELA NISSAN D21 24OO ", "metal biela nissan d21 2.4", "METAL BIELA NISSAN D21 24OO", "METAL BIELA NISSAN D21 2.4", False),
-    (" RODAMIENTO TRASER KIA AVELLA 2OOO ", "rodamiento trasero kia avella 2000", "RODAMIENTO TRASER KIA AVELLA 2OOO", "RODAMIENTO TRASERO KIA AVELLA 2OOO", False),
-    (" R69O6151 ", "r6906151", "R69O6151", "R69O6151", True),
+    (" 77O1B5OO ", "7701b500 ", "77O1B5OO", "77O1B5OO", True),
+    (" FARO LADA NIVA 16OO ", "faro lada niva 1.6", "FARO LADA NIVA 16OO", "FARO LADA NIVA 1.6", False),
+    (" ESPEJ DERECHO SEAT 2O1O ", "espejo derecho seat 2010", "ESPEJ DERECHO SEAT 2O1O", "ESPEJO DERECHO SEAT 2O1O", False),
+    (" Q1O44 ", "q1044", "Q1O44", "Q1O44", True),
     ("AB1O", "ab-10", "AB1O", "AB1O", True),
     ("ab-10", "ab-10", "AB-1O", "AB1O", False),
     ("A B", "a - b", "A B", "A  B", False),

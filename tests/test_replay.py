@@ -226,6 +226,16 @@ def test_rerun_of_one_run_leaves_other_runs(spark, scratch):
     assert got == rows([("r1", "1"), ("r1", "2"), ("r2", "3")])
 
 
+def test_rerun_without_hits_leaves_none_of_the_run(spark, scratch):
+    day, hits_path = dt.date(2024, 1, 1), os.path.join(scratch, "hits")
+    for n, body in enumerate([_reply(["3"]), _reply([])]):
+        data = [("r1", "A", "a", day, _reply(["1"]), 1, None, T(2024, 7, 1)), ("r2", "A", "a", day, body, 1, None, T(2024, 7, 2))]
+        parsed_path = os.path.join(scratch, f"parsed{n}")
+        store_parsed(spark.createDataFrame(data, SCHEMAS["responses"]), parsed_path)
+        store_hits(read_parsed(spark, parsed_path), hits_path)
+    assert rows(spark.read.parquet(hits_path).select("run_id", "sku").collect()) == rows([("r1", "1")])
+
+
 def test_resume_sends_only_unfinished_searches(spark, scratch):
     schema = SCHEMAS["responses"]
     d = dt.date(2024, 1, 2)

@@ -3,6 +3,7 @@ approximate figures stay within their stated error."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -15,7 +16,7 @@ from searchlens.jobs import funnel as funnel_jobs
 from searchlens.jobs import streams as stream_jobs
 from searchlens.operators import approx, responses
 from searchlens.operators.log import unique_searches
-from searchlens.sources.tables import read_table, table_path
+from searchlens.sources.tables import SCHEMAS, read_table, table_path
 from searchlens.streaming import streams as st
 
 
@@ -68,7 +69,7 @@ def test_restart_from_checkpoint_does_not_double_count(spark, small_dir, scratch
         st.stream_unique_searches(st.read_stream(spark, source, "search_log"), unique_sink, unique_ck)
         unique = spark.readStream.schema(st.UNIQUE_SEARCH_SCHEMA).parquet(unique_sink)
         st.stream_term_traffic(unique, counts_sink, counts_ck)
-        return st.latest_versions(spark, counts_sink, ["search_date", "raw_term"])
+        return st.read_term_traffic(spark, counts_sink)
 
     first = spark_rows(run())
     # A restart with no new input changes nothing.
@@ -104,6 +105,27 @@ def test_workload_stream_restart_emits_each_search_once(spark, small_dir, scratc
     assert spark_rows(got) == spark_rows(expected)
 
 
+def test_streams_keep_valid_rows_whatever_the_search_times(spark, scratch):
+    # Made-up searches: one dated a year ahead, then one that arrives nine days late.
+    day = dt.datetime
+    batches = [
+        [(1, None, "bujia", day(2025, 5, 1, 9), day(2024, 5, 1, 9)), (2, None, "bujia", day(2024, 5, 1, 8), day(2024, 5, 1, 9))],
+        [(3, None, "faro", day(2024, 5, 1, 8), day(2024, 5, 10, 8)), (4, None, "bujia", day(2024, 5, 10, 7), day(2024, 5, 10, 8))],
+    ]
+    schema = SCHEMAS["search_log"]
+    source = os.path.join(scratch, "log")
+    log = lambda: st.read_stream(spark, os.path.join(source, "*"), "search_log")
+    sinks = {name: os.path.join(scratch, name) for name in ("work", "unique", "counts")}
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(source, str(k)))
+        st.stream_workload(log(), sinks["work"], sinks["work"] + "_ck", late_after_hours=240)
+        st.stream_unique_searches(log(), sinks["unique"], sinks["unique"] + "_ck", late_after_hours=240)
+        unique = spark.readStream.schema(st.UNIQUE_SEARCH_SCHEMA).parquet(sinks["unique"])
+        st.stream_term_traffic(unique, sinks["counts"], sinks["counts"] + "_ck")
+    assert spark.read.parquet(sinks["work"]).count() == 4
+    assert sum(r.n_searches for r in st.read_term_traffic(spark, sinks["counts"]).collect()) == 4
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_approximate_figures_within_bounds(spark, request, folder):
     base = request.getfixturevalue(folder)
