@@ -1 +1,4 @@
-from tests.conftest import *
+import os
+import sys
+
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
