@@ -40,16 +40,26 @@ _PROLOG = _WS + r"(?:<\?xml[^>]*\?>)?" + _WS
 _ROOT_NAME = "^" + _PROLOG + r"<([^ \t\r\n/>]+)"
 # A busqueda root holding nothing but whitespace.
 _EMPTY_ROOT = "^" + _PROLOG + r"<busqueda" + _WS + r"(?:/>|>" + _WS + r"</busqueda" + _WS + r">)" + _WS + "$"
-# The document ends where the busqueda root closes: "</busqueda>" (spaces
-# allowed before ">") or a self-closed "<busqueda .../>", then only
-# whitespace. Matched on the reversed text, anchored at its start, so only
-# the document's tail is read rather than every position being tried.
-_ROOT_CLOSED_REVERSED = "^" + _WS + r"(?:>" + _WS + r"adeuqsub/<|>/[^<>]*adeuqsub<)"
+# What follows the document's last "<": the root closes there, then only
+# whitespace comes.
+_ROOT_CLOSED = r"^(?:/busqueda" + _WS + "|busqueda[^>]*/)>" + _WS + "$"
+_COMMENT = r"<!--[^-]*+(?:-[^-]++)*+-->"
+# Tags that differ from the known names in letter case only.
+_NAMES = "fila|numero_refax|aplicacion"
+_OTHER_CASE = rf"(</?)(?!(?:{_NAMES})[ \t\r\n/>])((?i:{_NAMES})(?=[ \t\r\n/>]))"
 
 
 def reply_xml(body: Column) -> Column:
-    """XML text held at ``data.results`` of a JSON reply; null if absent."""
-    return F.get_json_object(body, "$.data.results")
+    """XML text held at ``data.results`` of a JSON reply, without comments.
+
+    Null if absent, or if the body is more than one JSON value: inside a list, a
+    body with other text after it breaks the list or moves its last entry.
+    ``from_xml`` ignores the case of names, so tags like ``<Fila>`` get another
+    name here.
+    """
+    single = F.get_json_object(F.concat(F.lit("["), body, F.lit(',"end"]')), "$[1]") == "end"
+    xml = F.when(single, F.get_json_object(body, "$.data.results"))
+    return F.regexp_replace(F.regexp_replace(xml, _COMMENT, ""), _OTHER_CASE, "$1_$2")
 
 
 def fitment_value(text: Column) -> Column:
@@ -80,7 +90,7 @@ def decode_replies(df: DataFrame, body: str = "body", cap: int = HIT_CAP) -> Dat
         xml.isNotNull()
         & F.col("_parsed._corrupt_record").isNull()
         & (F.regexp_extract(xml, _ROOT_NAME, 1) == F.lit("busqueda"))
-        & F.reverse(xml).rlike(_ROOT_CLOSED_REVERSED)
+        & F.substring_index(xml, "<", -1).rlike(_ROOT_CLOSED)
     )
     missing_code = F.exists(
         F.slice(F.coalesce(rows, F.array()), 1, cap),
