@@ -8,10 +8,12 @@ import json
 import os
 import sys
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from compare import rows
+from searchlens.__main__ import replay
 from searchlens.operators.log import replay_workload, request_bodies
 from searchlens.operators.replay import replay_searches
 from searchlens.operators.responses import replay_outputs, search_counts, search_hits
@@ -196,6 +198,46 @@ def test_pipeline_writes_outputs_and_reruns_replace(spark, scratch):
     assert lines == ["D;_;down;_;2024-01-02;_;ConnectionError: refused"]
 
 
+class StoppingTransport(ScriptedTransport):
+    """Stops the whole replay at the query 'stop' (made up for the test)."""
+
+    def __call__(self):
+        answer = super().__call__()
+
+        def send(request):
+            if json.loads(request["body"])["query"] == "stop":
+                raise KeyboardInterrupt
+            return answer(request)
+
+        return send
+
+
+class OnlyRestTransport(ScriptedTransport):
+    """Answers any query but 'early', which was answered before (made up for the test)."""
+
+    def __call__(self):
+        def send(request):
+            if json.loads(request["body"])["query"] == "early":
+                raise KeyboardInterrupt
+            return _reply(["8"])
+
+        return send
+
+
+def test_command_resumes_a_stopped_replay(spark, scratch):
+    days = [T(2024, 1, d, 5) for d in (2, 3, 4)]
+    log_path, out = os.path.join(scratch, "log"), os.path.join(scratch, "out")
+    _log(spark, [(n, None, q, d, d) for n, (q, d) in enumerate(zip(["early", "stop", "late"], days))]).write.parquet(log_path)
+    command = ["http://search", log_path, out, "--start", "2024-01-02 00:00:00", "--end", "2024-01-05 00:00:00",
+               "--run-id", "r", "--parallelism", "2", "--delay", "0", "--shuffle-partitions", "4"]
+    with pytest.raises(Exception, match="KeyboardInterrupt"):
+        replay(command, lambda url: StoppingTransport())
+    assert [r.raw_term for r in spark.read.parquet(os.path.join(out, "responses")).collect()] == ["early"]
+    paths = replay([*command, "--resume"], lambda url: OnlyRestTransport())
+    hits = spark.read.parquet(paths["candidate_hits"]).select("raw_term", "sku").collect()
+    assert rows(hits) == rows([("early", "007"), ("stop", "8"), ("late", "8")])
+
+
 def test_empty_failure_table_replaces_old_one(spark, scratch):
     body = _reply(["1"])
     bad = None
