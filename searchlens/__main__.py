@@ -68,7 +68,7 @@ def replay(argv: list[str], connect: Callable[[str], Callable] = HttpTransport)
             args.market, **sending,
         )
     replies = os.path.join(args.output, "responses")
-    workload = replay_workload(log, args.start, args.end)
+    workload = replay_workload(log, args.start, args.end, ordered=False)
     staging = new_output_dir(spark, "resume")
     resume_replay(spark, workload, replies, staging, connect(args.url), args.run_id, args.parallelism, **sending)
     return {"responses": replies, **derive_outputs(spark, replies, args.output, args.run_id, args.market)}

@@ -57,11 +57,11 @@ def replay_workload(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def request_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return op.request_bodies(op.replay_workload(_log(spark, base_dir), WINDOW_START, WINDOW_END))
+    return op.request_bodies(op.replay_workload(_log(spark, base_dir), WINDOW_START, WINDOW_END, ordered=False))
 
 
 def replay_resume(spark: SparkSession, base_dir: str) -> DataFrame:
-    workload = op.replay_workload(_log(spark, base_dir), WINDOW_START, WINDOW_END)
+    workload = op.replay_workload(_log(spark, base_dir), WINDOW_START, WINDOW_END, ordered=False)
     return pending_searches(workload, read_table(spark, base_dir, "responses"))
 
 

@@ -177,6 +177,7 @@ def replay_workload(
     end: str | datetime | None,
     end_inclusive: bool = True,
     collation: str | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """Searches to replay: distinct dictionary term, raw term and day of the
     searches logged between ``start`` and ``end``.
@@ -185,9 +186,9 @@ def replay_workload(
     end keeps only that midnight of the last day; pass ``end_inclusive=False``
     for half-open daily windows, and ``None`` for an open bound. Searches
     without a time are never replayed. Terms compare exactly and a null term
-    is a value of its own. Rows come ordered by day; the terms break ties so
-    that the range partitioner can split a busy day over several tasks. The
-    time filter reaches the Parquet scan.
+    is a value of its own. Rows come ordered by day, unless ``ordered`` is off;
+    the terms break ties so that the range partitioner can split a busy day over
+    several tasks. The time filter reaches the Parquet scan.
 
     With a ``collation`` such as ``UTF8_LCASE_RTRIM``, terms equal under it
     are one search, shown by their smallest spelling in binary order.
@@ -202,7 +203,7 @@ def replay_workload(
             F.collate("dict_term", collation).alias("_d"), F.collate("raw_term", collation).alias("_r"), "search_date"
         ).agg(F.min("dict_term").alias("dict_term"), F.min("raw_term").alias("raw_term"))
         distinct = distinct.select("dict_term", "raw_term", "search_date")
-    return distinct.orderBy("search_date", "raw_term", "dict_term")
+    return distinct.orderBy("search_date", "raw_term", "dict_term") if ordered else distinct
 
 
 def request_bodies(workload: DataFrame, user_id: str = "Test", client_id: str = "Test") -> DataFrame:
