@@ -34,13 +34,11 @@ def connected_components(edges: DataFrame, staging: Staging) -> DataFrame:
     first, second = edges.columns
     pairs = edges.select(F.col(first).alias("a"), F.col(second).alias("b")).where("a <> b").distinct()
     pairs = staging.save(pairs)
-    print_of = [F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
-    before = None
     while True:
         pairs = staging.save(_small_star(_large_star(pairs)))
-        now = tuple(pairs.agg(*print_of).first())
-        if now == before or not now[0]:
+        # Done once every node has one link and no centre is linked further.
+        nodes = pairs.select("a").union(pairs.select("b").distinct())
+        if nodes.groupBy("a").count().where("count > 1").isEmpty():
             break
-        before = now
     tops = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(tops)

@@ -6,9 +6,12 @@ signatures are compared first, then the full sets, and connected components of
 the confirmed links are the classes.
 
 Sets that occur many times are folded to one representative before banding. In
-a band, members are compared with a few hubs rather than with each other; rounds
-with more hubs follow for as long as a band holds members of several classes, so
-no link between candidates is left out and no group is expanded into all pairs.
+a band, members are first compared with one hub rather than with each other. Bands
+that still hold members of several classes then give way to rare shingles: edited
+copies just below the similarity share bands by the thousand, but two of them can only
+be similar if they also share some of their rarest shingles. Rounds with more hubs
+follow for as long as a rare shingle joins several classes, so no link between
+candidates is left out and no group is expanded into all pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.llm.components import connected_components
@@ -29,7 +32,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, ROWS = 40, 5  # a pair at similarity 0.75 shares no band in 2 of 100,000 cases
 SIGNATURE_MARGIN = 0.125  # four standard deviations of the signature's estimate
-MORE_HUBS = 8  # times as many hubs in each further round
+MORE_HUBS = 64  # times as many hubs in each further round
 
 _random = np.random.default_rng(20240501)
 _FACTORS = _random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -108,32 +111,73 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["hub", "doc_id"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _hub_pairs(entries: DataFrame, classes: DataFrame | None, hubs_per_band: int, turn: int) -> DataFrame:
-    """Members of each band that spans several classes, paired with hubs of others.
+def _own_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id"), texts(batch.column("text"))):
+            found = shingles(text, SHINGLE_WORDS).view(np.int64)
+            ids = pa.array(np.full(len(found), doc_id.as_py(), dtype=np.int64))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(found)], names=["doc_id", "band"])
+
+
+def _rare_shingles(entries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The documents of ``entries``, banded by their rarest common shingles instead.
+
+    ``common`` is how many of a document's shingles are as frequent as the band's
+    or more so and occur in another document. If the band is the rarest shingle of
+    two documents, their intersection can't be larger; so every similar pair meets
+    in a band where ``common`` allows the link, and all other entries can go.
+    """
+    members = entries.select("doc_id", "rank", "size").distinct()
+    found = candidates.join(members, "doc_id", "left_semi").mapInArrow(_own_shingles, "doc_id long, band long")
+    counts = found.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("band"))
+    placed = found.join(counts, "band").select(
+        "band", "doc_id", F.row_number().over(frequent_first).cast("long").alias("common")
+    )
+    return placed.join(members, "doc_id").where(_linkable(F.col("common"), F.col("size") * (100 + MIN_PERCENT) / 100))
+
+
+def _without_partners(entries: DataFrame) -> DataFrame:
+    """Entries that could be similar to the smallest member of their band."""
+    smallest = entries.groupBy("band").agg(F.min("size").alias("smallest"))
+    near = _linkable(F.col("common"), F.col("size") + F.col("smallest"))
+    return entries.join(smallest, "band").where(near).drop("smallest")
+
+
+def _linkable(common: Column, sizes: Column) -> Column:
+    """Whether sets of these sizes in sum, with so much in common, are similar enough."""
+    return (100 + MIN_PERCENT) * common >= MIN_PERCENT * sizes
+
+
+def _hubs(entries: DataFrame, classes: DataFrame | None, hubs_per_band: int, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Hubs of the bands that span several classes, and the members they are compared with.
 
     A hub comes from the band's smallest class, so that one stray document is
     compared with a large class once instead of the other way round. Within a
     class it is the document of lowest ``rank``, the one that shares most bands:
-    edited copies resemble their original more than each other.
+    edited copies resemble their original more than each other. Members of the
+    hub's own class, and those that can't be similar to it, are left out.
     """
     if classes is None:
         placed = entries.withColumn("class", F.col("doc_id"))
     else:
-        placed = entries.join(classes.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
-            "band", "doc_id", "rank", F.coalesce("component", "doc_id").alias("class")
-        )
+        placed = entries.join(classes.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+        placed = placed.withColumn("class", F.coalesce("component", "doc_id")).drop("component")
     slot = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(hubs_per_band))
     sizes = placed.groupBy("band", slot.alias("slot"), "class").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("rank", "doc_id")).alias("hub")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("rank", "doc_id", "size", "common")).alias("hub")
     )
     slots = sizes.groupBy("band", "slot").agg(
         F.min(F.struct("n", "hub", "class")).alias("least"), F.min("class").alias("low"), F.max("class").alias("high")
     )
     spanning = slots.groupBy("band").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
     hubs = slots.join(spanning.select("band"), "band").select(
-        "band", F.col("least.hub.doc_id").alias("hub"), F.col("least.class").alias("hub_class")
+        "band", F.col("least.hub.doc_id").alias("hub"), F.col("least.class").alias("hub_class"),
+        F.col("least.hub.size").alias("hub_size"), F.col("least.hub.common").alias("hub_common"),
     )
-    return placed.join(hubs, "band").where("class <> hub_class").select("band", "hub", "doc_id")
+    similar = _linkable(F.least("common", "hub_common"), F.col("size") + F.col("hub_size"))
+    pairs = placed.join(hubs, "band").where((F.col("class") != F.col("hub_class")) & similar)
+    return hubs.select("band", F.col("hub").alias("doc_id")), pairs.select("hub", "doc_id").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -157,12 +201,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = staging.save(usable.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
 
     owners = usable.join(firsts.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-    entries = owners.select("doc_id", F.explode("bands").alias("band"))
+    entries = owners.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")
     )
-    entries = staging.save(entries.join(shared.where("low < high"), "band").select("band", "doc_id", "n").distinct())
-    ranks = staging.save(entries.groupBy("doc_id").agg((-F.sum("n")).alias("rank")))
+    entries = staging.save(entries.join(shared.where("low < high"), "band").select("band", "doc_id", "n_shingles", "n").distinct())
+    ranks = staging.save(
+        entries.groupBy("doc_id").agg((-F.sum("n")).alias("rank"), F.max("n_shingles").alias("size"))
+    ).withColumn("common", F.col("size"))
     members = ranks.select("doc_id")
     entries = entries.select("band", "doc_id").join(ranks, "doc_id")
     signatures = staging.save(owners.select("doc_id", "signature").join(members, "doc_id", "left_semi"))
@@ -170,9 +216,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     links, classes, tested, turn = None, None, None, 0
     while True:
-        compared = staging.save(_hub_pairs(entries, classes, MORE_HUBS ** min(turn, 20), turn))
-        pairs = compared.select("hub", "doc_id").distinct()
-        if pairs.isEmpty():
+        hubs, pairs = _hubs(entries, classes, MORE_HUBS ** min(turn, 5), turn)
+        hubs = staging.save(hubs)
+        if hubs.isEmpty():
             break
         if tested is not None:
             pairs = pairs.join(tested, ["hub", "doc_id"], "left_anti")
@@ -191,11 +237,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             links = found if links is None else links.union(found)
             classes = staging.save(connected_components(links, staging))
         # Classes only grow: a band inside one class is settled, and so is a hub.
-        open_bands = compared.select("band").distinct()
-        hubs = compared.select("band", F.col("hub").alias("doc_id")).distinct()
         entries = staging.save(
-            entries.join(open_bands, "band", "left_semi").join(hubs, ["band", "doc_id"], "left_anti")
+            entries.join(hubs.select("band").distinct(), "band", "left_semi").join(hubs, ["band", "doc_id"], "left_anti")
         )
+        if turn == 0:
+            entries = staging.save(_without_partners(staging.save(_rare_shingles(entries, candidates))))
         turn += 1
 
     placed = sketches.select("doc_id", "n_shingles", "digest").join(firsts, "digest", "left")

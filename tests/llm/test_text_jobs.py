@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from searchlens.llm.backoff import backoff_scores
 from searchlens.llm.chat import fold_events, read_chats, render_chats
+from searchlens.llm.components import connected_components
 from searchlens.llm.decontamination import find_leaks
 from searchlens.llm.kneser_ney import classify_quality
 from searchlens.llm.mixing import mix_sources, period_schedule
@@ -17,6 +19,7 @@ from searchlens.llm.near_duplicates import near_duplicates
 from searchlens.llm.quality_rules import quality_rules
 from searchlens.llm.repeated_passages import repeated_passages
 from searchlens.llm.site_lines import drop_site_lines
+from searchlens.llm.staging import Staging
 from searchlens.llm.url_rules import judge_pages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, component string"
@@ -45,6 +48,11 @@ def docs(spark, texts):
     return spark.createDataFrame([*rows, (None, "no id", None, None, None, None, None)], SCHEMA)
 
 
+@pytest.fixture()
+def scratch_tables(spark):
+    return Staging(spark, "test")
+
+
 def test_near_duplicate_classes(docs):
     got = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates(docs).collect()}
     assert got[1] == (1, True) and got[2] == (1, False) and got[3] == (1, False)
@@ -52,6 +60,31 @@ def test_near_duplicate_classes(docs):
     assert all(got[k] == (k, True) for k in (4, 5, 6, 7, 8, 11)) and got[None] == (None, True)
 
 
+def test_edited_copies_around_the_limit_equal_brute_force(spark):
+    pick, base = random.Random(5), _words(9, 80)
+    copies = {0: base}
+    for k in range(1, 250):
+        copies[k] = list(base)
+        for _ in range(pick.randint(1, 4)):
+            copies[k][pick.randrange(80)] = pick.choice("xyz")
+    sets = {k: {tuple(w[i : i + 5]) for i in range(76)} for k, w in copies.items()}
+    classes = {k: k for k in sets}
+    for a, b in itertools.combinations(sets, 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and classes[a] != classes[b]:
+            low, high = sorted((classes[a], classes[b]))
+            classes = {k: low if c == high else c for k, c in classes.items()}
+    rows = spark.createDataFrame([(k, " ".join(w)) for k, w in copies.items()], "doc_id long, text string")
+    assert len(set(classes.values())) > 5
+    assert {r.doc_id: r.component_id for r in near_duplicates(rows).collect()} == classes
+
+
+def test_components_of_chains_and_stars(spark, scratch_tables):
+    links = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3), (200, 200)]
+    got = connected_components(spark.createDataFrame(links, "x long, y long"), scratch_tables).collect()
+    expected = {k: 1 for k in range(1, 41)} | {k: 100 for k in range(100, 130)}
+    assert len(got) == len(expected) and {r.node: r.component for r in got} == expected
+
+
 def test_repeated_passages_survive_shifts(docs):
     got = {r.doc_id: r for r in repeated_passages(docs).collect()}
     assert set(got) == {1, 2, 3, 5}
