@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import funnel as op
+from searchlens.operators import spelling
 from searchlens.operators.log import term_day_traffic
 from searchlens.jobs.sql_terms import SAME_SQL, norm_sql
 from searchlens.sources.tables import read_table
@@ -235,3 +236,8 @@ SELECT outcome, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_searches AS BIGINT) AS
        CASE WHEN total > 0 THEN floor(1000 * n_searches / total) / 10 END AS pct_searches
 FROM agg, tot
 """
+
+
+def misspelled_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Misspellings worth a dictionary entry, with the word that they stand for."""
+    return spelling.misspelled_words(_comparison(spark, base_dir))

@@ -48,6 +48,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("n_candidate", _L),
     ),
     "baseline_hits": _schema(("raw_term", _S), ("sku", _S), ("fitment_id", _L)),
+    "baseline_ranked_hits": _schema(
+        ("search_date", _D), ("raw_term", _S), ("hit_rank", T.IntegerType()), ("sku", _S), ("fitment_id", _L)
+    ),
     "candidate_hits": _schema(
         ("search_date", _D),
         ("raw_term", _S),
