@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.words import texts
@@ -67,13 +67,30 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+_SAME_DECISION = "(element_at(spans, -1).first_doc < doc_id) = (c.first_doc < doc_id)"
+
+
+def _merge(condition: str) -> Column:
+    """Spans of ``found``: a chunk extends the span it adjoins if ``condition`` holds."""
+    return F.expr(
+        f"""aggregate(found, cast(array() AS array<struct<start: int, end: int, first_doc: bigint>>), (spans, c) ->
+        if(size(spans) > 0 AND element_at(spans, -1).end = c.start AND {condition},
+           concat(slice(spans, 1, size(spans) - 1),
+                  array(struct(element_at(spans, -1).start AS start, c.end AS end,
+                               element_at(spans, -1).first_doc AS first_doc))),
+           concat(spans, array(c))))"""
+    )
+
+
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
     """``(doc_id, passages, repeated_bytes, removable_bytes)`` of documents with repeats.
 
-    ``docs`` needs ``doc_id`` and ``text``. ``passages`` are spans (``start``,
-    ``end``, and ``first_doc``, the smallest document that holds the passage's
-    first chunk) of at least ``min_bytes`` whose chunks all occur in another
-    document too. A passage is removable everywhere but in its first document.
+    ``docs`` needs ``doc_id`` and ``text``. A repeat is a stretch of at least
+    ``min_bytes`` whose chunks all occur in another document too. A chunk is
+    removable everywhere but in its first document, so one copy of all text stays.
+    ``passages`` are the repeats, split where that decision changes: ``start``,
+    ``end``, and ``first_doc``, the smallest document that holds the first chunk. A
+    passage is removable if ``first_doc`` is smaller than ``doc_id``.
     Offsets are bytes of the UTF-8 text with A-Z lower-cased and one space between
     words, so that case and line breaks hide no copy.
 
@@ -92,19 +109,12 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> Da
     held = chunks.join(shared, ["high", "low"]).groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end", "first_doc"))).alias("found")
     )
-    # A chunk that starts where the last passage ends extends it.
-    merged = F.expr(
-        """aggregate(found, cast(array() AS array<struct<start: int, end: int, first_doc: bigint>>), (spans, c) ->
-        if(size(spans) > 0 AND element_at(spans, -1).end = c.start,
-           concat(slice(spans, 1, size(spans) - 1),
-                  array(struct(element_at(spans, -1).start AS start, c.end AS end,
-                               element_at(spans, -1).first_doc AS first_doc))),
-           concat(spans, array(c))))"""
-    )
-    long_ones = F.filter(merged, lambda p: p["end"] - p["start"] >= min_bytes)
+    merged = held.select("doc_id", _merge("true").alias("whole"), _merge(_SAME_DECISION).alias("parts"))
+    long_ones = F.filter("whole", lambda p: p["end"] - p["start"] >= min_bytes)
+    within = lambda part: F.exists(long_ones, lambda p: (p["start"] <= part["start"]) & (part["end"] <= p["end"]))
     total = "aggregate(passages, 0L, (n, p) -> n + {})"
     return (
-        held.select("doc_id", long_ones.alias("passages"))
+        merged.select("doc_id", F.filter("parts", within).alias("passages"))
         .where(F.size("passages") > 0)
         .withColumn("repeated_bytes", F.expr(total.format("p.end - p.start")))
         .withColumn("removable_bytes", F.expr(total.format("if(p.first_doc < doc_id, p.end - p.start, 0)")))

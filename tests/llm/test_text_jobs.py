@@ -91,6 +91,19 @@ def test_repeated_passages_survive_shifts(docs):
     assert got[1].removable_bytes == 0 < got[5].removable_bytes
 
 
+def test_one_copy_of_repeated_text_stays(spark):
+    shared, own = " ".join(_words(21, 100)), " ".join(_words(22, 100))
+    texts = {1: shared, 5: f"{shared} {own}", 9: f"{shared} {own}", 11: f"{own} {shared}"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    left = {}
+    for row in repeated_passages(rows).collect():
+        cuts = [p for p in row.passages if p.first_doc < row.doc_id]
+        assert row.removable_bytes == sum(p.end - p.start for p in cuts)
+        left[row.doc_id] = len(texts[row.doc_id]) - row.removable_bytes
+    # The chunk across the border of both texts is new in document 5.
+    assert left[1] == len(shared) and len(own) <= left[5] < len(own) + 150 and left[9] == 0 and left[11] < 150
+
+
 def test_leaks_need_question_and_answer(spark, texts):
     question, answer = " ".join(texts[4].split()[20:50]), " ".join(texts[4].split()[50:55])
     items = [(1, question, answer), (2, question, "not there at all"), (3, None, None)]
