@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from searchlens.llm.staging import Staging
 
-MAX_SHARE = 0.05
+# Ordinary lines recur by chance on up to 0.09% of a large site's pages.
+MAX_SHARE = 0.001
 MIN_PAGES = 5
 
 

@@ -126,6 +126,13 @@ def test_site_lines_are_relative_to_the_site(spark):
     assert found[3] == ("own 3\n", 1) and found[99] == ("menu\nelsewhere", 0) and found[98] == (None, 0)
 
 
+def test_lines_on_few_pages_of_a_large_site_are_cut(spark):
+    rows = [(k, f"own {k}" + "\nfooter" * (k % 100 == 0) + "\nchance" * (k < 4), "a") for k in range(2000)]
+    got = drop_site_lines(spark.createDataFrame(rows, "doc_id int, text string, source string"))
+    found = {r.doc_id: r.text for r in got.collect()}
+    assert found == {k: text.replace("\nfooter", "") for k, text, _ in rows}
+
+
 def test_every_prefix_is_within_one_block_of_its_share():
     shares = {"a": 50, "b": 33, "c": 10, "d": 6, None: 1}
     taken = Counter()
