@@ -1,8 +1,9 @@
-"""Passages that repeat across documents, found by content-defined chunking.
+"""Passages that repeat across documents, found whole and to the word.
 
-A gear hash over the last sixteen bytes sets chunk borders, so a border depends
-on the text around it alone and an insertion shifts no later chunk. Chunks are
-compared by digest; neighbouring repeated chunks form a passage.
+A passage is made of runs: stretches of whole words that fall below the least length
+without their first or without their last word. Each run is named by the least hash
+of the short windows inside it, so equal runs have equal names. Only runs whose name
+occurs in several documents are compared, by digest.
 """
 
 from __future__ import annotations
@@ -12,110 +13,182 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.llm.words import texts
+from searchlens.llm.words import mix, texts
 
-BORDER_MASK = np.uint16(0xF800)  # five bits: a border after 32 bytes on average
-MIN_GAP = 16
 MIN_PASSAGE_BYTES = 160
 
-_GEAR = np.random.default_rng(20240502).integers(0, 2**16, 256, dtype=np.uint16)
+_BYTES = np.random.default_rng(20240502).integers(0, 2**64, 256, dtype=np.uint64)
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
-def borders(data: np.ndarray) -> np.ndarray:
-    """Ends of the chunks of a byte array, the last byte's included.
+def _window_hashes(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` bytes (a power of two) from each start that has so many."""
+    rolled, factor, size = _BYTES[data], _MULTIPLIER, 1
+    while size < width:
+        rolled = rolled[:-size] * np.uint64(factor) + rolled[size:]
+        factor, size = factor * factor % 2**64, 2 * size
+    return mix(rolled[starts[starts < len(rolled)]])
 
-    The hash doubles its window four times, to sixteen bytes. A border closer than
-    ``MIN_GAP`` to the candidate before it is left out, which again depends on the
-    nearby text only.
-    """
-    rolled = _GEAR[data]
-    for width in (1, 2, 4, 8):
-        if len(rolled) > width:
-            rolled[width:] = rolled[width:] + (rolled[:-width] << np.uint16(width))
-    ends = np.flatnonzero((rolled & BORDER_MASK) == 0) + 1
-    ends = ends[np.diff(ends, prepend=-MIN_GAP) >= MIN_GAP]
-    return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
+def _least(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The least value of each range, both ends included."""
+    out = np.empty(len(first), dtype=values.dtype)
+    level = np.frexp(last - first + 1)[1] - 1
+    for k in range(int(level.max()) + 1):
+        asked = np.flatnonzero(level == k)
+        out[asked] = np.minimum(values[first[asked]], values[last[asked] - 2**k + 1])
+        values = np.minimum(values[: -(2**k)], values[2**k :])
+    return out
 
-_CHUNK = "doc_id long, start int, end int, high long, low long"
 
+def runs(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and name of each run of a text with one space between words.
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Any stretch of whole words of at least ``min_bytes`` is the union of its runs.
+    """
+    if len(text) < min_bytes:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    data = np.frombuffer(text, dtype=np.uint8)
+    spaces = np.flatnonzero(data == 32)
+    starts, ends = np.append(0, spaces + 1), np.append(spaces, len(data))
+    to = np.searchsorted(ends, starts + min_bytes)
+    since = np.searchsorted(starts, ends - min_bytes, "right") - 1
+    opening = np.flatnonzero(to < len(ends))
+    closing = np.flatnonzero(since >= 0)
+    closing = closing[to[since[closing]] != closing]
+    first = np.concatenate([opening, since[closing]])
+    end = ends[np.concatenate([to[opening], closing])]
+    width = 1 << (max(min_bytes // 2, 1).bit_length() - 1)
+    last = np.searchsorted(starts, end - width, "right") - 1
+    return starts[first], end, _least(_window_hashes(data, starts, width), first, last).view(np.int64)
+
+
+def _plain(text: bytes | None) -> bytes:
+    return b" ".join((text or b"").lower().split())
+
+
+def _union(spans: list[tuple[int, int, int]]) -> list[list[int]]:
+    """Sorted spans, joined where they overlap or only a space parts them."""
+    out: list[list[int]] = []
+    for start, end, first_doc in spans:
+        if out and start <= out[-1][1] + 1:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end, first_doc])
+    return out
+
+
+def split_passages(doc_id: int, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Removable and other passages of a document from its repeated runs."""
+    found = sorted(found)
+    removable = _union([run for run in found if run[2] < doc_id])
+    passages = [tuple(span) for span in removable]
+    at = 0
+    for start, end, _ in _union([run for run in found if run[2] >= doc_id]):
+        while at < len(removable) and removable[at][1] <= start:
+            at += 1
+        k = at
+        while k < len(removable) and removable[k][0] < end:
+            if start < removable[k][0] - 1:
+                passages.append((start, removable[k][0] - 1, doc_id))
+            start = removable[k][1] + 1
+            k += 1
+        if start < end:
+            passages.append((start, end, doc_id))
+    return sorted(passages)
+
+
+_RESULT = (
+    "doc_id long, passages array<struct<start: int, end: int, first_doc: long>>, repeated_bytes long, removable_bytes long"
+)
+_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_doc", pa.int64())])
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, starts, ends, digests = [], [], [], []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch.column("text"))):
-            text = b" ".join((text or b"").lower().split())
-            if not text or doc_id is None:
-                continue
-            stops = borders(np.frombuffer(text, dtype=np.uint8))
-            begins = np.concatenate([[0], stops[:-1]])
-            ids.append(np.full(len(stops), doc_id, dtype=np.int64))
-            starts.append(begins)
-            ends.append(stops)
-            digests.extend(xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(begins.tolist(), stops.tolist()))
-        joined = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
-        merge = lambda arrays, kind: np.concatenate(arrays).astype(kind) if arrays else np.empty(0, kind)
+        ids, spans = batch.column("doc_id").to_pylist(), []
+        for doc_id, *found in zip(ids, *(batch.column(c).to_pylist() for c in ("starts", "ends", "first_docs"))):
+            spans.append(split_passages(doc_id, list(zip(*found))))
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(merge(ids, np.int64)), pa.array(merge(starts, np.int32)), pa.array(merge(ends, np.int32)),
-                pa.array(np.ascontiguousarray(joined[:, 0])), pa.array(np.ascontiguousarray(joined[:, 1])),
+                pa.array(ids, pa.int64()),
+                pa.array([[dict(zip(("start", "end", "first_doc"), p)) for p in held] for held in spans], pa.list_(_SPAN)),
+                pa.array([sum(b - a for a, b, _ in held) for held in spans], pa.int64()),
+                pa.array([sum(b - a for a, b, f in held if f < d) for d, held in zip(ids, spans)], pa.int64()),
             ],
-            names=["doc_id", "start", "end", "high", "low"],
+            names=["doc_id", "passages", "repeated_bytes", "removable_bytes"],
         )
 
 
-_SAME_DECISION = "(element_at(spans, -1).first_doc < doc_id) = (c.first_doc < doc_id)"
-
-
-def _merge(condition: str) -> Column:
-    """Spans of ``found``: a chunk extends the span it adjoins if ``condition`` holds."""
-    return F.expr(
-        f"""aggregate(found, cast(array() AS array<struct<start: int, end: int, first_doc: bigint>>), (spans, c) ->
-        if(size(spans) > 0 AND element_at(spans, -1).end = c.start AND {condition},
-           concat(slice(spans, 1, size(spans) - 1),
-                  array(struct(element_at(spans, -1).start AS start, c.end AS end,
-                               element_at(spans, -1).first_doc AS first_doc))),
-           concat(spans, array(c))))"""
+def _in_several(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys that occur in several documents, with the smallest of these."""
+    return (
+        rows.groupBy(*keys)
+        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+        .where("first_doc < last_doc")
+        .drop("last_doc")
     )
 
 
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
     """``(doc_id, passages, repeated_bytes, removable_bytes)`` of documents with repeats.
 
-    ``docs`` needs ``doc_id`` and ``text``. A repeat is a stretch of at least
-    ``min_bytes`` whose chunks all occur in another document too. A chunk is
-    removable everywhere but in its first document, so one copy of all text stays.
-    ``passages`` are the repeats, split where that decision changes: ``start``,
-    ``end``, and ``first_doc``, the smallest document that holds the first chunk. A
-    passage is removable if ``first_doc`` is smaller than ``doc_id``.
-    Offsets are bytes of the UTF-8 text with A-Z lower-cased and one space between
-    words, so that case and line breaks hide no copy.
+    ``docs`` needs ``doc_id`` and ``text``. A repeat is a stretch of whole words of at
+    least ``min_bytes`` that occurs in another document too; all are found, to the
+    word. It is removable everywhere but in the first document that holds it, so one
+    copy of all text stays. ``passages`` are the repeats, split where that decision
+    changes: ``start``, ``end``, and ``first_doc``, the smallest document that holds
+    the passage's beginning. A passage is removable if ``first_doc`` is smaller than
+    ``doc_id``. Offsets are bytes of the UTF-8 text with A-Z lower-cased and one space
+    between words, so that case and line breaks hide no copy.
 
     Null and empty texts, and rows without ``doc_id``, have no passages. Rows that
     repeat a ``doc_id`` count as one document. Repeats inside a single document are
     not reported. An empty table gives an empty result.
     """
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(runs(_plain(t), min_bytes)[2]) for t in texts(batch.column("text"))]
+            ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), [len(f) for f in found])
+            names = np.concatenate([np.empty(0, np.int64), *found])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(names)], names=["doc_id", "name"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_64_intdigest
+        for batch in batches:
+            columns = [[np.empty(0, np.int64)] for _ in range(5)]
+            for doc_id, text, names in zip(
+                batch.column("doc_id").to_pylist(), texts(batch.column("text")), batch.column("names")
+            ):
+                text = _plain(text)
+                start, end, name = runs(text, min_bytes)
+                asked = np.isin(name, names.values.to_numpy())
+                start, end, name = start[asked], end[asked], name[asked]
+                digests = np.fromiter(
+                    (digest(text[a:b]) for a, b in zip(start.tolist(), end.tolist())), np.uint64, len(start)
+                )
+                for column, values in zip(columns, (np.full(len(start), doc_id), start, end, name, digests.view(np.int64))):
+                    column.append(values)
+            arrays = [np.concatenate(column) for column in columns]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(v, kind) for v, kind in zip(arrays, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))],
+                names=["doc_id", "start", "end", "name", "digest"],
+            )
+
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    chunks = source.mapInArrow(_chunks, _CHUNK)
-    shared = (
-        chunks.groupBy("high", "low")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc")
-        .select("high", "low", "first_doc")
-    )
-    held = chunks.join(shared, ["high", "low"]).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end", "first_doc"))).alias("found")
+    source = source.where("doc_id IS NOT NULL")
+    named = source.mapInArrow(name, "doc_id long, name long")
+    asked = named.join(_in_several(named, ["name"]), "name").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
+    compared = source.join(asked, "doc_id").select("doc_id", "text", "names").mapInArrow(
+        compare, "doc_id long, start int, end int, name long, digest long"
     )
-    merged = held.select("doc_id", _merge("true").alias("whole"), _merge(_SAME_DECISION).alias("parts"))
-    long_ones = F.filter("whole", lambda p: p["end"] - p["start"] >= min_bytes)
-    within = lambda part: F.exists(long_ones, lambda p: (p["start"] <= part["start"]) & (part["end"] <= p["end"]))
-    total = "aggregate(passages, 0L, (n, p) -> n + {})"
+    held = compared.join(_in_several(compared, ["name", "digest"]), ["name", "digest"])
     return (
-        merged.select("doc_id", F.filter("parts", within).alias("passages"))
-        .where(F.size("passages") > 0)
-        .withColumn("repeated_bytes", F.expr(total.format("p.end - p.start")))
-        .withColumn("removable_bytes", F.expr(total.format("if(p.first_doc < doc_id, p.end - p.start, 0)")))
+        held.groupBy("doc_id")
+        .agg(*[F.collect_list(c).alias(f"{c}s") for c in ("start", "end", "first_doc")])
+        .mapInArrow(_passages, _RESULT)
     )

@@ -104,6 +104,22 @@ def test_one_copy_of_repeated_text_stays(spark):
     assert left[1] == len(shared) and len(own) <= left[5] < len(own) + 150 and left[9] == 0 and left[11] < 150
 
 
+def test_every_passage_over_the_limit_is_found_to_the_word(spark):
+    pick, texts, expected = random.Random(3), {}, {}
+    for k in range(0, 400, 2):
+        shared = ["".join(pick.choices("abcdefghij", k=pick.randint(1, 12)))]
+        while len(" ".join(shared)) < 160:
+            shared.append("".join(pick.choices("abcdefghij", k=pick.randint(1, 12))))
+        shared = " ".join(shared[: len(shared) - k % 4 // 2])
+        for doc in (k, k + 1):
+            before = " ".join(_words(1000 + doc, 30))
+            texts[doc] = f"{before} {shared} {' '.join(_words(2000 + doc, 30))}"
+            if len(shared) >= 160:
+                expected[doc] = [(len(before) + 1, len(before) + 1 + len(shared), k)]
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: [tuple(p) for p in r.passages] for r in repeated_passages(rows).collect()} == expected
+
+
 def test_leaks_need_question_and_answer(spark, texts):
     question, answer = " ".join(texts[4].split()[20:50]), " ".join(texts[4].split()[50:55])
     items = [(1, question, answer), (2, question, "not there at all"), (3, None, None)]
