@@ -203,6 +203,18 @@ def test_quality_model_rejects_noise(spark):
     assert not got[100] and not got[101] and sum(got[k] for k in range(60)) >= 55
 
 
+def test_quality_model_stays_off_the_driver(spark, docs, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the model must stay a table")
+
+    monkeypatch.setattr(type(docs), "toPandas", refuse)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(1, 12)], "doc_id long, quality int, toxic int")
+    got = classify_quality(docs.union(docs), labels).collect()
+    assert len(got) == 2 * docs.count()
+    assert all((r.perplexity is None) == (r.n_words == 0) for r in got)
+
+
 def test_empty_tables(docs):
     for job in (near_duplicates, repeated_passages, quality_rules, drop_site_lines, backoff_scores):
         assert job(docs.where(F.lit(False))).count() == 0
