@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlens.llm.staging import Staging, finish
 from searchlens.llm.words import mix, texts
 
 MIN_PASSAGE_BYTES = 160
@@ -181,14 +182,22 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> Da
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     source = source.where("doc_id IS NOT NULL")
+    staging = Staging(docs.sparkSession, "passages")
     named = source.mapInArrow(name, "doc_id long, name long")
-    asked = named.join(_in_several(named, ["name"]), "name").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
-    compared = source.join(asked, "doc_id").select("doc_id", "text", "names").mapInArrow(
-        compare, "doc_id long, start int, end int, name long, digest long"
+    asked = staging.save(
+        named.join(_in_several(named, ["name"]), "name").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
     )
-    held = compared.join(_in_several(compared, ["name", "digest"]), ["name", "digest"])
-    return (
+    compared = staging.save(
+        source.join(asked, "doc_id").select("doc_id", "text", "names").mapInArrow(
+            compare, "doc_id long, start int, end int, name long, digest long"
+        )
+    )
+    # Written first, so that the join can split a run that very many documents hold.
+    shared = staging.save(_in_several(compared, ["name", "digest"]))
+    held = compared.join(shared, ["name", "digest"])
+    passages = (
         held.groupBy("doc_id")
         .agg(*[F.collect_list(c).alias(f"{c}s") for c in ("start", "end", "first_doc")])
         .mapInArrow(_passages, _RESULT)
     )
+    return finish(passages, staging)
