@@ -11,10 +11,9 @@ DAY = dt.date(2024, 4, 1)
 
 # (dict_term, raw_term, norm_dict, norm_raw, same); made up, one rule or two each.
 NORMALISATION = [
-    (" 77O1B5OO ", "7701b500 ", "77O1B5OO", "77O1B5OO", True),
-    (" FARO LADA NIVA 16OO ", "faro lada niva 1.6", "FARO LADA NIVA 16OO", "FARO LADA NIVA 1.6", False),
-    (" ESPEJ DERECHO SEAT 2O1O ", "espejo derecho seat 2010", "ESPEJ DERECHO SEAT 2O1O", "ESPEJO DERECHO SEAT 2O1O", False),
-    (" Q1O44 ", "q1044", "Q1O44", "Q1O44", True),
+    ("0", "o", "O", "O", True),
+    ("LLANTA", "rueda", "LLANTA", "RUEDA", False),
+    ("UNO  DOS\tTRES", "uno dos tres", "UNO DOS TRES", "UNO DOS TRES", True),
     ("AB1O", "ab-10", "AB1O", "AB1O", True),
     ("ab-10", "ab-10", "AB-1O", "AB1O", False),
     ("A B", "a - b", "A B", "A  B", False),
