@@ -49,16 +49,20 @@ _NAMES = "fila|numero_refax|aplicacion"
 _OTHER_CASE = rf"(</?)(?!(?:{_NAMES})[ \t\r\n/>])((?i:{_NAMES})(?=[ \t\r\n/>]))"
 
 
+_JSON_SCHEMA = "array<struct<data: struct<results: string>, last: boolean>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def reply_xml(body: Column) -> Column:
     """XML text held at ``data.results`` of a JSON reply, without comments.
 
-    Null if absent, or if the body is more than one JSON value: inside a list, a
-    body with other text after it breaks the list or moves its last entry.
+    Null if absent, or if the body is not exactly one JSON value: it is read as the
+    first entry of a list with an end mark, which any other text breaks or moves.
     ``from_xml`` ignores the case of names, so tags like ``<Fila>`` get another
     name here.
     """
-    single = F.get_json_object(F.concat(F.lit("["), body, F.lit(',"end"]')), "$[1]") == "end"
-    xml = F.when(single, F.get_json_object(body, "$.data.results"))
+    entries = F.from_json(F.concat(F.lit("["), body, F.lit(',{"last":true}]')), _JSON_SCHEMA, _STRICT_JSON)
+    xml = F.when((F.size(entries) == 2) & entries[1]["last"], entries[0]["data"]["results"])
     return F.regexp_replace(F.regexp_replace(xml, _COMMENT, ""), _OTHER_CASE, "$1_$2")
 
 
