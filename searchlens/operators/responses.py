@@ -137,6 +137,11 @@ def failures_from_parsed(parsed: DataFrame) -> DataFrame:
     return latest.where(F.col("status").isin(*UNUSABLE)).select(*SEARCH_KEYS, "status", "attempts", "error")
 
 
+def unusable_replies(parsed: DataFrame) -> DataFrame:
+    """Every parsed reply that failed or was unusable, with its run."""
+    return parsed.where(F.col("status").isin(*UNUSABLE)).select("run_id", *SEARCH_KEYS, "status", "attempts", "error")
+
+
 def replay_failures(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     """Dead letters: searches whose latest reply failed or was unusable, with
     the dictionary term as logged, the tries made and the transport error."""

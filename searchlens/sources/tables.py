@@ -93,9 +93,23 @@ SCHEMAS: dict[str, T.StructType] = {
         ("market", _S),
         ("hit_rank", T.IntegerType()),
     ),
+    "stored_failures": _schema(
+        ("run_id", _S),
+        ("dict_term", _S),
+        ("raw_term", _S),
+        ("search_date", _D),
+        ("status", _S),
+        ("attempts", T.IntegerType()),
+        ("error", _S),
+    ),
 }
 
 
+def published_schema(schema: T.StructType) -> T.StructType:
+    """``schema`` of a table whose rows lie in folders by ``batch``."""
+    return T.StructType([*schema.fields, T.StructField("batch", _S)])
+
+
 def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a table this library wrote (possibly partitioned, possibly
     empty) with its declared schema, columns in declared order."""

@@ -17,6 +17,7 @@ from searchlens.__main__ import replay
 from searchlens.operators.log import replay_workload, request_bodies
 from searchlens.operators.replay import replay_searches
 from searchlens.operators.responses import replay_outputs, search_counts, search_hits
+from searchlens.plans.publish import read_published
 from searchlens.plans.replay import (
     derive_outputs,
     read_parsed,
@@ -246,11 +247,11 @@ def test_empty_failure_table_replaces_old_one(spark, scratch):
     first = spark.createDataFrame([("r", "A", "a", dt.date(2024, 1, 1), bad, 10, "x", T(2024, 7, 1))], schema)
     first.write.partitionBy("run_id").parquet(replies_path)
     paths = derive_outputs(spark, replies_path, scratch, "r")
-    assert spark.read.parquet(paths["failures"]).count() == 1
+    assert read_published(spark, paths["published"], "failures").count() == 1
     fixed = spark.createDataFrame([("r", "A", "a", dt.date(2024, 1, 1), body, 1, None, T(2024, 7, 2))], schema)
     fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(replies_path)
     paths = derive_outputs(spark, replies_path, scratch, "r")
-    assert spark.read.parquet(paths["failures"]).count() == 0
+    assert read_published(spark, paths["published"], "failures").count() == 0
 
 
 def test_rerun_of_one_run_leaves_other_runs(spark, scratch):
