@@ -11,7 +11,8 @@ local default.
 
 sends the searches of a time window to the service and stores the replies and
 what follows from them. With ``--resume``, only searches without a usable reply
-are sent.
+are sent. A service that does not answer ends the replay after a few tries; resume
+it once the service is back.
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ from collections.abc import Callable
 from searchlens.jobs import counts, funnel, log, replies, report, streams
 from searchlens.operators.log import replay_workload
 from searchlens.operators.replay import HttpTransport
-from searchlens.plans.replay import derive_outputs, resume_replay, run_replay
+from searchlens.plans.replay import derive_outputs, resume_replay, run_replay, store_unsent
 from searchlens.session import build_session, new_output_dir
 from searchlens.sources.sinks import write_table
+from searchlens.sources.tables import read_stored
 
 MODULES = [funnel, report, log, counts, replies, streams]
 
@@ -71,7 +73,8 @@ def replay(argv: list[str], connect: Callable[[str], Callable] = HttpTransport)
     workload = replay_workload(log, args.start, args.end, ordered=False)
     staging = new_output_dir(spark, "resume")
     resume_replay(spark, workload, replies, staging, connect(args.url), args.run_id, args.parallelism, **sending)
-    return {"responses": replies, **derive_outputs(spark, replies, args.output, args.run_id, args.market)}
+    unsent = store_unsent(workload, read_stored(spark, replies, "responses"), os.path.join(args.output, "unsent"), args.run_id)
+    return {"responses": replies, "unsent": unsent, **derive_outputs(spark, replies, args.output, args.run_id, args.market)}
 
 
 def main(argv: list[str] | None = None) -> None:

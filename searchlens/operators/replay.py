@@ -7,7 +7,8 @@ sends its rows one after another, so the service never sees more than
 (transport error or non-2xx reply) is retried up to ``attempts`` times with a
 fixed pause; the outcome is recorded per row (``attempts``, ``error``) rather
 than failing the task, because a Spark task retry would resend a whole
-partition.
+partition. A sender can give up after several searches in a row without a reply;
+the searches it did not send then have no row.
 
 The reply is stored raw. Decoding happens later, from storage: a lazy plan
 that calls a service must run exactly once, so callers write the replies
@@ -64,16 +65,19 @@ def _send_partition(
     run_id: str,
     attempts: int,
     delay_s: float,
+    give_up_after: int | None,
 ) -> Iterator[pd.DataFrame]:
     import time
     from datetime import datetime, timezone
 
     import pandas as pd
 
-    send = transport_factory()
+    send, unanswered = transport_factory(), 0
     for batch in batches:
         out = []
         for request in batch.to_dict("records"):
+            if give_up_after is not None and unanswered >= give_up_after:
+                break
             reply, error, tries = None, None, 0
             while tries < attempts:
                 tries += 1
@@ -84,6 +88,7 @@ def _send_partition(
                     error = f"{type(exc).__name__}: {exc}"
                     if tries < attempts and delay_s > 0:
                         time.sleep(delay_s)
+            unanswered = 0 if error is None else unanswered + 1
             out.append(
                 {
                     "run_id": run_id,
@@ -117,6 +122,7 @@ def replay_searches(
     run_id: str,
     attempts: int = 10,
     delay_s: float = 1.0,
+    give_up_after: int | None = None,
 ) -> DataFrame:
     """Send every request row to the service and return one reply row each.
 
@@ -125,10 +131,13 @@ def replay_searches(
     ``transport_factory`` is a picklable callable that returns the send
     function; it runs once per partition, so connections can be reused.
     The result is lazy: write it once and read it back before using it.
+
+    Each of the ``parallelism`` senders stops after ``give_up_after`` searches in a
+    row that got no reply; what it has not sent by then is missing from the result.
     """
     spread = requests.repartition(parallelism)
     return spread.mapInPandas(
-        lambda it: _send_partition(it, transport_factory, run_id, attempts, delay_s),
+        lambda it: _send_partition(it, transport_factory, run_id, attempts, delay_s, give_up_after),
         REPLY_SCHEMA,
     )
 

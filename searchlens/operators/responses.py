@@ -176,6 +176,12 @@ def reply_status_by_day(responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     )
 
 
+def without(searches: DataFrame, others: DataFrame) -> DataFrame:
+    """Rows of ``searches`` whose search ``others`` does not hold; null equals null."""
+    known = others.select(*[F.col(k).alias(f"_o_{k}") for k in SEARCH_KEYS])
+    return searches.join(known, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in SEARCH_KEYS], "left_anti")
+
+
 def pending_searches(workload: DataFrame, responses: DataFrame, cap: int = HIT_CAP) -> DataFrame:
     """Workload searches that still have to be sent.
 
@@ -193,9 +199,7 @@ def pending_searches(workload: DataFrame, responses: DataFrame, cap: int = HIT_C
         .select(*SEARCH_KEYS)
         .distinct()
     )
-    w, d = workload.alias("w"), done.alias("d")
-    cond = [F.col(f"w.{k}").eqNullSafe(F.col(f"d.{k}")) for k in SEARCH_KEYS]
-    return w.join(d, cond, "left_anti").select(*[F.col(f"w.{k}") for k in SEARCH_KEYS])
+    return without(workload, done).select(*SEARCH_KEYS)
 
 
 def reply_error_kinds(responses: DataFrame) -> DataFrame:

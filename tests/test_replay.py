@@ -338,3 +338,57 @@ def test_counts_by_run_on_tables(spark, small_dir):
     counts = search_counts(responses)
     assert counts.count() == responses.count()
     assert counts.where(F.col("status").isin("failed", "bad_shape") & F.col("n_results").isNotNull()).count() == 0
+
+
+class FallingTransport:
+    """Answers until the day 2024-01-03, then no more; counts its tries in a folder (made up for the test)."""
+
+    def __init__(self, folder: str, down_from: str = "2024-01-03"):
+        self.folder, self.down_from = folder, down_from
+
+    def __call__(self):
+        def send(request):
+            with open(os.path.join(self.folder, str(request["search_date"])), "a") as tries:
+                tries.write(".")
+            if str(request["search_date"]) >= self.down_from:
+                raise ConnectionError("refused")
+            return _reply(["5"])
+
+        return send
+
+    def tries(self) -> dict[str, int]:
+        return {day: os.path.getsize(os.path.join(self.folder, day)) for day in os.listdir(self.folder)}
+
+
+@pytest.mark.parametrize("parallelism", [2, 40])
+def test_outage_ends_the_replay_and_resuming_sends_the_rest(spark, scratch, tmp_path, parallelism):
+    days = [T(2024, 1, 2 + n % 3, 5) for n in range(90)]
+    log = _log(spark, [(n, None if n % 2 else "D", f"q{n}", d, d) for n, d in enumerate(days)])
+    falling = FallingTransport(str(tmp_path))
+    paths = run_replay(spark, log, None, None, falling, scratch, "r", parallelism, attempts=4, delay_s=0)
+    assert falling.tries() == {"2024-01-02": 30, "2024-01-03": 5 * 4}
+    stored = spark.read.parquet(paths["responses"])
+    unsent = spark.read.parquet(paths["unsent"])
+    assert (stored.count(), stored.where("error IS NULL").count(), unsent.count()) == (35, 30, 55)
+
+    workload = replay_workload(log, None, None)
+    run = resume_replay(spark, workload, paths["responses"], os.path.join(scratch, "s"), ScriptedTransport(), "r", parallelism, delay_s=0)
+    assert run.count() == 90 and run.where("error IS NOT NULL").count() == 0
+    assert rows(run.select(*workload.columns).collect()) == rows(workload.collect())
+
+
+def test_each_sender_gives_up_on_its_own(spark, tmp_path):
+    days = [dt.date(2024, 1, 2)] * 20 + [dt.date(2024, 1, 3)] * 60
+    requests = spark.createDataFrame([(None, f"q{n}", d, "{}") for n, d in enumerate(days)], "dict_term string, raw_term string, search_date date, body string")
+    falling = FallingTransport(str(tmp_path))
+    replies = replay_searches(requests, falling, 3, "r", attempts=1, delay_s=0, give_up_after=4).collect()
+    assert 12 <= falling.tries()["2024-01-03"] < 60 and len(replies) == sum(falling.tries().values())
+
+
+def test_one_bad_search_is_no_outage_but_bad_days_in_a_row_are(spark, scratch, tmp_path):
+    queries = ["down", "one", "down", "down", "down", "down", "down", "one"]
+    log = _log(spark, [(n, None, q, T(2024, 1, 2 + n), T(2024, 1, 2 + n)) for n, q in enumerate(queries)])
+    paths = run_replay(spark, log, None, None, ScriptedTransport(), scratch, "r", 2, attempts=2, delay_s=0)
+    stored = {r.search_date.day - 2: r.error is None for r in spark.read.parquet(paths["responses"]).collect()}
+    assert stored == {0: False, 1: True, 2: False, 3: False, 4: False, 5: False, 6: False}
+    assert [r.search_date.day for r in spark.read.parquet(paths["unsent"]).collect()] == [9]
