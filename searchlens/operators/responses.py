@@ -119,6 +119,19 @@ def latest_replies(responses: DataFrame) -> DataFrame:
     return latest.select(*SEARCH_KEYS, *[F.col(f"r.{c}").alias(c) for c in other])
 
 
+def published_replies(parsed: DataFrame, cap: int = HIT_CAP) -> DataFrame:
+    """Each search's latest usable reply over all runs, with its first ``cap`` hits.
+
+    A search is one after the dictionary fallback. Of equally late replies the one
+    with most results counts.
+    """
+    usable = parsed.where(F.col("status").isin("ok", "empty")).select(
+        _stored_dict_term(), "raw_term", "search_date", "replied_at", "n_results", F.slice("hits", 1, cap).alias("hits")
+    )
+    latest = usable.groupBy(*SEARCH_KEYS).agg(F.max(F.struct("replied_at", "n_results", "hits")).alias("r"))
+    return latest.select(*SEARCH_KEYS, "r.n_results", "r.hits")
+
+
 def outputs_from_parsed(parsed: DataFrame) -> DataFrame:
     """One row per search from its latest parsed reply."""
     latest = latest_replies(parsed.drop("hits"))
