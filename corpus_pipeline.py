@@ -10,7 +10,7 @@ from searchlens.llm.mixing import mix_sources
 from searchlens.llm.near_duplicates import near_duplicates
 from searchlens.llm.quality_rules import quality_rules
 from searchlens.llm.site_lines import drop_site_lines
-from searchlens.llm.staging import Staging
+from searchlens.sources.staging import Staging
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

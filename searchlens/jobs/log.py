@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from searchlens.jobs.sql_terms import SAME_SQL, norm_sql
 from searchlens.operators import approx
 from searchlens.operators import log as op
+from searchlens.operators.families import rewrite_families as families
 from searchlens.operators.responses import pending_searches
 from searchlens.plans.reports import ingest_search_log as ingest
 from searchlens.session import new_output_dir
+from searchlens.sources.staging import Staging, finish
 from searchlens.sources.tables import read_table, table_path
 
 # Replay window of the standard workload: from the start of 2 May 2024 to the
@@ -48,6 +50,12 @@ def rewrite_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return op.rewrite_pairs(_log(spark, base_dir))
 
 
+def rewrite_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Query texts that rewrites connect, grouped into families."""
+    staging = Staging(spark, "families")
+    return finish(families(_log(spark, base_dir), staging), staging)
+
+
 def term_variant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return op.term_variant_groups(_log(spark, base_dir))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searchlens.operators import catalog as cat
 from searchlens.operators import report as rep
 from searchlens.operators.log import term_traffic
+from searchlens.operators.relevance import hit_relevance as relevance
 from searchlens.plans.reports import write_term_report
 from searchlens.session import new_output_dir
 from searchlens.sources.tables import read_table
@@ -54,6 +55,11 @@ def enrich_hits_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.enrich_hits_inner(_hits(spark, base_dir), _catalog(spark, base_dir))
 
 
+def hit_relevance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per engine and term, how well the returned products match the words typed."""
+    return relevance(_hits(spark, base_dir), _catalog(spark, base_dir))
+
+
 def catalog_gap_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.catalog_gap_hits(_hits(spark, base_dir), _catalog(spark, base_dir))
 
