@@ -6,13 +6,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchlens.jobs.sql_terms import SAME_SQL, norm_sql
 from searchlens.operators import approx
 from searchlens.operators import log as op
 from searchlens.operators.families import rewrite_families as families
 from searchlens.operators.responses import pending_searches
-from searchlens.plans.reports import ingest_search_log as ingest
+from searchlens.plans import log_store
 from searchlens.session import new_output_dir
 from searchlens.sources.staging import Staging, finish
 from searchlens.sources.tables import read_table, table_path
@@ -22,6 +23,10 @@ from searchlens.sources.tables import read_table, table_path
 WINDOW_START = "2024-05-02 00:00:00"
 WINDOW_END = "2024-05-04 00:00:00"
 
+# A delivery that repeats the last day of the log stored before it.
+STORED_UNTIL = "2024-06-15 00:00:00"
+DELIVERED_FROM = "2024-06-14 00:00:00"
+
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "search_log")
@@ -31,7 +36,16 @@ def ingest_search_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the log into a day-partitioned table (and a quarantine) under
     the session's shared folder; return the clean log."""
     out = new_output_dir(spark, "search_log")
-    return ingest(spark, table_path(base_dir, "search_log"), os.path.join(out, "clean"), os.path.join(out, "quarantine"))
+    return log_store.ingest_search_log(spark, table_path(base_dir, "search_log"), os.path.join(out, "clean"), os.path.join(out, "quarantine"))
+
+
+def merge_log_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the log up to a day, then merge the delivery that follows and overlaps it."""
+    out, log = new_output_dir(spark, "merge_log"), _log(spark, base_dir)
+    clean, quarantine = os.path.join(out, "clean"), os.path.join(out, "quarantine")
+    log_store.store_log(log.where(F.col("logged_at") < F.lit(STORED_UNTIL).cast("timestamp_ntz")), clean, quarantine)
+    delivery = log.where(F.col("logged_at") >= F.lit(DELIVERED_FROM).cast("timestamp_ntz"))
+    return log_store.merge_delivery(spark, delivery, clean, quarantine, os.path.join(out, "work"))
 
 
 def search_log_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,6 +108,14 @@ SELECT search_id, dict_term, raw_term, ts, logged_at, CAST(ts AS DATE) AS search
 FROM {_UNIQUE} u WHERE raw_term IS NOT NULL AND ts IS NOT NULL
 """
 
+MERGE_LOG_DELIVERY_SQL = f"""
+SELECT CAST(ts AS DATE) AS search_date,
+       CAST(count(*) FILTER (WHERE logged_at < TIMESTAMP '{STORED_UNTIL}') AS BIGINT) AS n_stored,
+       CAST(count(*) FILTER (WHERE logged_at >= TIMESTAMP '{STORED_UNTIL}') AS BIGINT) AS n_added,
+       CAST(count(*) AS BIGINT) AS n_total
+FROM {_UNIQUE} u WHERE raw_term IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+"""
+
 SEARCH_LOG_DUPLICATES_SQL = """
 SELECT search_id, CAST(count(*) AS BIGINT) AS copies FROM search_log GROUP BY search_id HAVING count(*) > 1
 """
