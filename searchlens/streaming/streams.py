@@ -26,9 +26,15 @@ from searchlens.functions.terms import dict_term_fallback, search_date, truncate
 from searchlens.operators.funnel import FUNNEL_NODES, funnel_counts, node_predicates
 from searchlens.operators.responses import SEARCH_KEYS, spread
 from searchlens.sources.tables import SCHEMAS
+from searchlens.streaming.batches import fold_batches, read_batches
 
 # Rows written by ``stream_unique_searches``.
 UNIQUE_SEARCH_SCHEMA = "search_id bigint, raw_term string, search_date date"
+# Rows of the stored batches of ``stream_term_traffic`` and ``stream_replay_outputs``.
+TERM_TRAFFIC_SCHEMA = "search_date date, raw_term string, n_searches bigint"
+REPLAY_OUTPUT_SCHEMA = (
+    "dict_term string, raw_term string, search_date date, status string, n_results bigint, replied_at timestamp_ntz"
+)
 
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -133,26 +139,27 @@ def stream_term_traffic(unique: DataFrame, sink: str, checkpoint: str, available
     return _run(unique.writeStream.foreachBatch(count), checkpoint, available_now)
 
 
+def add_traffic(counts: DataFrame) -> DataFrame:
+    """Searches per term and day, added up over batches."""
+    return counts.groupBy("search_date", "raw_term").agg(F.sum("n_searches").alias("n_searches"))
+
+
 def read_term_traffic(spark: SparkSession, sink: str) -> DataFrame:
     """Current searches per term and day."""
-    counts = spark.read.parquet(sink)
-    return counts.groupBy("search_date", "raw_term").agg(F.sum("n_searches").alias("n_searches"))
+    return add_traffic(read_batches(spark, sink, TERM_TRAFFIC_SCHEMA))
 
 
-def latest_versions(spark: SparkSession, sink: str, keys: list[str], order: str = "batch_id") -> DataFrame:
-    """Current rows of a versioned sink: per key, the row of the newest
-    batch (or greatest ``order``).
+def fold_term_traffic(spark: SparkSession, sink: str) -> None:
+    """Fold the stored batches of ``stream_term_traffic``; run it from time to time."""
+    fold_batches(spark, sink, TERM_TRAFFIC_SCHEMA, add_traffic)
 
-    A long-running stream keeps adding batch folders; a scheduled job can
-    write this view to a table of its own and readers use that table, so
-    they never scan the whole history.
-    """
-    versions = spark.read.parquet(sink)
-    other = [c for c in versions.columns if c not in keys and c != order]
-    latest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in other]), F.col(order)).alias("r")
+
+def latest_outputs(outputs: DataFrame) -> DataFrame:
+    """Each search's status and count by its latest reply."""
+    latest = outputs.groupBy(*SEARCH_KEYS).agg(
+        F.max_by(F.struct("status", "n_results", "replied_at"), F.col("replied_at")).alias("r")
     )
-    return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in other])
+    return latest.select(*SEARCH_KEYS, "r.status", "r.n_results", "r.replied_at")
 
 
 def stream_replay_outputs(responses: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
@@ -165,12 +172,7 @@ def stream_replay_outputs(responses: DataFrame, sink: str, checkpoint: str, avai
 
     def write(batch: DataFrame, batch_id: int) -> None:
         replies = spread(batch.select(*SEARCH_KEYS, "body", "replied_at"))
-        decoded = decode_replies(replies).drop("hits", "body")
-        latest = decoded.groupBy(*SEARCH_KEYS).agg(
-            F.max_by(F.struct("status", "n_results", "replied_at"), F.col("replied_at")).alias("r")
-        )
-        flat = latest.select(*SEARCH_KEYS, "r.status", "r.n_results", "r.replied_at")
-        flat.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        _versioned_sink(sink)(latest_outputs(decode_replies(replies)), batch_id)
 
     writer = responses.writeStream.foreachBatch(write)
     return _run(writer, checkpoint, available_now)
@@ -178,7 +180,7 @@ def stream_replay_outputs(responses: DataFrame, sink: str, checkpoint: str, avai
 
 def read_replay_outputs(spark: SparkSession, sink: str) -> DataFrame:
     """Current replay outputs from the sink of ``stream_replay_outputs``."""
-    current = latest_versions(spark, sink, SEARCH_KEYS, order="replied_at")
+    current = latest_outputs(read_batches(spark, sink, REPLAY_OUTPUT_SCHEMA))
     return current.select(
         dict_term_fallback(F.col("dict_term"), F.col("raw_term")).alias("dict_term"),
         "raw_term",
@@ -188,6 +190,11 @@ def read_replay_outputs(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+def fold_replay_outputs(spark: SparkSession, sink: str) -> None:
+    """Fold the stored batches of ``stream_replay_outputs``; run it from time to time."""
+    fold_batches(spark, sink, REPLAY_OUTPUT_SCHEMA, latest_outputs)
+
+
 def stream_funnel(comparison: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Keep the outcome tree current while compared searches arrive.
 
