@@ -122,6 +122,31 @@ def term_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths["full"])
 
 
+def windowed_term_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The term report of every calendar week, written with its subsets.
+
+    A week's lists hold that week's hits only, so they stay bounded as history grows.
+    """
+    hits = cat.engine_hits(
+        rep.with_week(read_table(spark, base_dir, "baseline_ranked_hits")),
+        rep.with_week(read_table(spark, base_dir, "candidate_hits")),
+        "week_start",
+    )
+    folded = cat.fold_hits(hits, ["engine", "week_start", "raw_term", "sku", "fitment_id"])
+    counts = [rep.with_week(table) for table in _counts(spark, base_dir)]
+    report = rep.term_report(cat.enrich_folded(folded, _catalog(spark, base_dir)), *counts, "week_start")
+    paths = write_term_report(spark, report, new_output_dir(spark, "windowed_term_report"))
+    return spark.read.parquet(paths["full"])
+
+
+def collated_term_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The term report with hits and totals grouped under the database's collation,
+    written with its subsets."""
+    report = rep.collated_term_report(_hits(spark, base_dir), _catalog(spark, base_dir), *_counts(spark, base_dir))
+    paths = write_term_report(spark, report, new_output_dir(spark, "collated_term_report"))
+    return spark.read.parquet(paths["full"])
+
+
 def term_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.term_outcome_summary(rep.term_totals(*_counts(spark, base_dir)))
 
@@ -264,6 +289,33 @@ FROM terms LEFT JOIN a ON a.raw_term = terms.raw_term
 LEFT JOIN t ON t.raw_term IS NOT DISTINCT FROM terms.raw_term
 """
 
+_WEEK_AND_TERM = "strftime(date_trunc('week', search_date), '%Y-%m-%d') || '|' || raw_term AS raw_term"
+
+WINDOWED_TERM_REPORT_SQL = f"""
+WITH baseline_hits AS (SELECT {_WEEK_AND_TERM}, sku, fitment_id FROM main.baseline_ranked_hits),
+candidate_hits AS (SELECT {_WEEK_AND_TERM}, sku, fitment_id FROM main.candidate_hits),
+baseline_counts AS (SELECT {_WEEK_AND_TERM}, n_results FROM main.baseline_counts),
+candidate_counts AS (SELECT {_WEEK_AND_TERM}, n_results FROM main.candidate_counts)
+SELECT CAST(left(raw_term, 10) AS DATE) AS week_start, substr(raw_term, 12) AS raw_term, r.* EXCLUDE (raw_term)
+FROM ({TERM_REPORT_SQL}) r
+"""
+
+_SPELLINGS = " UNION ALL ".join(
+    f"SELECT raw_term FROM main.{table}" for table in ("baseline_hits", "candidate_hits", "baseline_counts", "candidate_counts")
+)
+_COLLATED = "lower(rtrim(raw_term, ' ')) AS raw_term"
+
+COLLATED_TERM_REPORT_SQL = f"""
+WITH baseline_hits AS (SELECT {_COLLATED}, sku, fitment_id FROM main.baseline_hits),
+candidate_hits AS (SELECT {_COLLATED}, sku, fitment_id FROM main.candidate_hits),
+baseline_counts AS (SELECT {_COLLATED}, n_results FROM main.baseline_counts),
+candidate_counts AS (SELECT {_COLLATED}, n_results FROM main.candidate_counts),
+shown AS (SELECT lower(rtrim(raw_term, ' ')) AS key, min(raw_term) AS spelling,
+                 CAST(count(DISTINCT raw_term) AS BIGINT) AS n_variants FROM ({_SPELLINGS}) s GROUP BY key)
+SELECT spelling AS raw_term, r.* EXCLUDE (raw_term), n_variants
+FROM ({TERM_REPORT_SQL}) r JOIN shown ON key IS NOT DISTINCT FROM r.raw_term
+"""
+
 IMPROVED_TERMS_SQL = f"SELECT * FROM ({TERM_TOTALS_SQL}) t WHERE total_baseline = 0 AND total_candidate > 0"
 REGRESSED_TERMS_SQL = f"SELECT * FROM ({TERM_TOTALS_SQL}) t WHERE total_baseline > 0 AND total_candidate = 0"
 

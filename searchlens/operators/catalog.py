@@ -48,9 +48,9 @@ def product_labels(catalog: DataFrame) -> DataFrame:
     )
 
 
-def engine_hits(baseline_hits: DataFrame, candidate_hits: DataFrame) -> DataFrame:
-    """Both engines' hits as ``engine, raw_term, sku, fitment_id``."""
-    cols = ["raw_term", "sku", "fitment_id"]
+def engine_hits(baseline_hits: DataFrame, candidate_hits: DataFrame, *others: str) -> DataFrame:
+    """Both engines' hits as ``engine, *others, raw_term, sku, fitment_id``."""
+    cols = [*others, "raw_term", "sku", "fitment_id"]
     return baseline_hits.select(F.lit("baseline").alias("engine"), *cols).unionByName(
         candidate_hits.select(F.lit("candidate").alias("engine"), *cols)
     )
