@@ -23,7 +23,7 @@ import os
 import sys
 from collections.abc import Callable
 
-from searchlens.jobs import counts, funnel, log, replies, report, streams
+from searchlens.jobs import counts, funnel, log, replies, report, shoppers, streams
 from searchlens.operators.log import replay_workload
 from searchlens.operators.replay import HttpTransport
 from searchlens.plans.replay import derive_outputs, resume_replay, run_replay, store_unsent
@@ -31,7 +31,7 @@ from searchlens.session import build_session, new_output_dir
 from searchlens.sources.sinks import write_table
 from searchlens.sources.tables import read_stored
 
-MODULES = [funnel, report, log, counts, replies, streams]
+MODULES = [funnel, report, log, counts, replies, shoppers, streams]
 
 
 def available_jobs() -> dict:
