@@ -26,7 +26,7 @@ def stream_workload(spark: SparkSession, base_dir: str) -> DataFrame:
     sink, checkpoint = _dirs(spark, "stream_workload")
     log = st.read_stream(spark, table_path(base_dir, "search_log"), "search_log")
     st.stream_workload(log, sink, checkpoint)
-    return spark.read.parquet(sink).select("dict_term", "raw_term", "search_date")
+    return st.read_workload(spark, sink)
 
 
 def stream_term_traffic(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -36,18 +36,18 @@ def _finished(spark: SparkSession, sink: str, after: int) -> list[int]:
     return finished
 
 
-def _parts(spark: SparkSession, sink: str) -> tuple[list[str], int]:
+def _parts(spark: SparkSession, sink: str, before: int | None = None) -> tuple[list[str], int]:
     """Folders that together hold the current rows, and the last batch they cover."""
     state = CurrentParts(spark, os.path.join(sink, "_current")).read()
     folded = [os.path.join(sink, "_folded", state["folder"])] if state else []
     last = state.get("last", -1)
-    batches = _finished(spark, sink, last)
+    batches = [n for n in _finished(spark, sink, last) if before is None or n < before]
     return [*folded, *[os.path.join(sink, f"batch_id={n}") for n in batches]], max([last, *batches])
 
 
-def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """Rows of all finished batches, folded or not."""
-    folders, _ = _parts(spark, sink)
+def read_batches(spark: SparkSession, sink: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of all finished batches, folded or not; of those ``before`` one, if given."""
+    folders, _ = _parts(spark, sink, before)
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 

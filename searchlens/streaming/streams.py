@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from searchlens.functions.replies import decode_replies
 from searchlens.functions.terms import dict_term_fallback, search_date, truncated_pct
 from searchlens.operators.funnel import FUNNEL_NODES, funnel_counts, node_predicates
-from searchlens.operators.responses import SEARCH_KEYS, spread
+from searchlens.operators.responses import SEARCH_KEYS, spread, without
 from searchlens.sources.tables import SCHEMAS
 from searchlens.streaming.batches import fold_batches, read_batches
 
 # Rows written by ``stream_unique_searches``.
 UNIQUE_SEARCH_SCHEMA = "search_id bigint, raw_term string, search_date date"
+WORKLOAD_SCHEMA = "dict_term string, raw_term string, search_date date"
 # Rows of the stored batches of ``stream_term_traffic`` and ``stream_replay_outputs``.
 TERM_TRAFFIC_SCHEMA = "search_date date, raw_term string, n_searches bigint"
 REPLAY_OUTPUT_SCHEMA = (
@@ -86,16 +87,31 @@ def stream_workload(
     log: DataFrame, sink: str, checkpoint: str, late_after_hours: int = 72, available_now: bool = True
 ):
     """Maintain the replay workload (distinct dictionary term, raw term and
-    day) as the log arrives, emitting each search once."""
-    rows = (
-        kept_log_rows(log, late_after_hours)
-        .select("dict_term", "raw_term", "search_date", "arrived")
-        .withWatermark("arrived", _horizon(late_after_hours))
-        .dropDuplicatesWithinWatermark(["dict_term", "raw_term", "search_date"])
-        .drop("arrived")
-    )
-    writer = rows.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _run(writer, checkpoint, available_now)
+    day) as the log arrives, emitting each search once.
+
+    A batch stores the searches that earlier batches lack. So a search is known for as
+    long as the workload is kept, however far apart its log rows arrive.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        searches = batch.distinct().persist()
+        days = [row[0] for row in searches.select("search_date").distinct().collect()]
+        known = read_batches(batch.sparkSession, sink, WORKLOAD_SCHEMA, before=batch_id)
+        _versioned_sink(sink)(without(searches, known.where(F.col("search_date").isin(days))), batch_id)
+        searches.unpersist()
+
+    rows = kept_log_rows(log, late_after_hours).select(*SEARCH_KEYS)
+    return _run(rows.writeStream.foreachBatch(add), checkpoint, available_now)
+
+
+def read_workload(spark: SparkSession, sink: str) -> DataFrame:
+    """The replay workload from the sink of ``stream_workload``."""
+    return read_batches(spark, sink, WORKLOAD_SCHEMA)
+
+
+def fold_workload(spark: SparkSession, sink: str) -> None:
+    """Fold the stored batches of ``stream_workload``; run it from time to time."""
+    fold_batches(spark, sink, WORKLOAD_SCHEMA, lambda searches: searches)
 
 
 def stream_unique_searches(

@@ -99,7 +99,7 @@ def test_workload_stream_restart_emits_each_search_once(spark, small_dir, scratc
     spark.createDataFrame(ordered[half:], schema).write.parquet(os.path.join(source, "b"))
     st.stream_workload(st.read_stream(spark, os.path.join(source, "*"), "search_log"), sink, ck)
     st.stream_workload(st.read_stream(spark, os.path.join(source, "*"), "search_log"), sink, ck)
-    got = spark.read.parquet(sink)
+    got = st.read_workload(spark, sink)
     expected = _kept(log).select("dict_term", "raw_term", search_date(F.col("ts")).alias("d")).distinct()
     assert got.count() == got.distinct().count()
     assert spark_rows(got) == spark_rows(expected)
@@ -122,10 +122,36 @@ def test_streams_keep_valid_rows_whatever_the_search_times(spark, scratch):
         st.stream_unique_searches(log(), sinks["unique"], sinks["unique"] + "_ck", late_after_hours=240)
         unique = spark.readStream.schema(st.UNIQUE_SEARCH_SCHEMA).parquet(sinks["unique"])
         st.stream_term_traffic(unique, sinks["counts"], sinks["counts"] + "_ck")
-    assert spark.read.parquet(sinks["work"]).count() == 4
+    assert st.read_workload(spark, sinks["work"]).count() == 4
     assert sum(r.n_searches for r in st.read_term_traffic(spark, sinks["counts"]).collect()) == 4
 
 
+def test_a_search_logged_over_weeks_is_emitted_once(spark, scratch):
+    # Made-up rows: one search dated ahead, logged on four days, with a folding in between.
+    source, sink = os.path.join(scratch, "log"), os.path.join(scratch, "sink")
+    for n, logged in enumerate((1, 12, 24, 28)):
+        row = (n, None, "faro", dt.datetime(2024, 6, 1), dt.datetime(2024, 5, logged))
+        spark.createDataFrame([row], SCHEMAS["search_log"]).write.parquet(os.path.join(source, str(n)))
+        st.stream_workload(st.read_stream(spark, os.path.join(source, "*"), "search_log"), sink, sink + "_ck")
+        assert st.read_workload(spark, sink).count() == 1
+        if n == 2:
+            st.fold_workload(spark, sink)
+
+
+def test_later_replies_replace_earlier_ones_over_batches(spark, scratch):
+    # Made-up replies: a late failure, then an answer, then an older row that must not win.
+    source, sink, day = os.path.join(scratch, "replies"), os.path.join(scratch, "sink"), dt.date(2024, 5, 2)
+    body = '{"data": {"results": "<busqueda/>"}}'
+    steps = [(None, 2, "failed"), (body, 3, "empty"), (None, 1, "empty")]
+    for n, (text, hour, status) in enumerate(steps):
+        row = ("r", None, "faro", day, text, 1, None, dt.datetime(2024, 7, 1, hour))
+        spark.createDataFrame([row], SCHEMAS["responses"]).write.parquet(os.path.join(source, str(n)))
+        for _ in range(2):  # the second run restarts the stream without new replies
+            st.stream_replay_outputs(st.read_stream(spark, os.path.join(source, "*"), "responses"), sink, sink + "_ck")
+            assert [tuple(r)[1:4] for r in st.read_replay_outputs(spark, sink).collect()] == [("faro", day, status)]
+        st.fold_replay_outputs(spark, sink)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_approximate_figures_within_bounds(spark, request, folder):
     base = request.getfixturevalue(folder)
