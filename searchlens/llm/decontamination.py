@@ -47,6 +47,7 @@ class ItemIndex:
     def __init__(self, items: list[Row], frequencies: dict[bytes, int], n_items: int, mean_words: float):
         self.ids = [r["item_id"] for r in items]
         self.parts = [tuple((r[c] or "").encode().lower().split() for c in ("question", "answer")) for r in items]
+        self.shares: list[dict[bytes, float]] = []
         postings: dict[bytes, list[tuple[int, float]]] = {}
         for k, (question, answer) in enumerate(self.parts):
             words = question + answer
@@ -55,8 +56,10 @@ class ItemIndex:
             for w in set(words):
                 tf, df = words.count(w), frequencies[w]
                 weights[w] = np.log1p((n_items - df + 0.5) / (df + 0.5)) * tf * (K1 + 1) / (tf + length)
-            for w, value in weights.items():
-                postings.setdefault(w, []).append((k, value / sum(weights.values())))
+            total = sum(weights.values())
+            self.shares.append({w: value / total for w, value in weights.items()})
+            for w, value in self.shares[-1].items():
+                postings.setdefault(w, []).append((k, value))
         self.terms = {w: t for t, w in enumerate(postings)}
         self.items = [[k for k, _ in p] for p in postings.values()]
         self.weights = [[v for _, v in p] for p in postings.values()]
@@ -120,23 +123,27 @@ class ItemIndex:
         cursor[0] = held[at] if at < len(held) else 2**62
 
     def possible(self, ids: np.ndarray, step: int) -> np.ndarray:
-        """Passages in which an item could reach the score, from the rarer terms' postings."""
+        """Windows of three steps in which an item could reach the score, from the rarer
+        terms' postings."""
         if (self.sure >= MIN_SCORE).any():
             return np.arange(-(-len(ids) // step))
         counts = self.sizes[ids]
         places = np.repeat(np.arange(len(ids)) // step, counts)
         at = np.arange(counts.sum()) + np.repeat(self.offsets[ids] - (np.cumsum(counts) - counts), counts)
         keys, weights = places * len(self.ids) + self.flat_items[at], self.flat_weights[at]
-        before = places > 0
-        keys, which = np.unique(np.concatenate([keys, keys[before] - len(self.ids)]), return_inverse=True)
-        bound = np.bincount(which, np.concatenate([weights, weights[before]]), len(keys))
+        # What stands in a step counts for the windows that begin there or up to two steps before.
+        near = [places >= back for back in range(3)]
+        keys = np.concatenate([keys[held] - back * len(self.ids) for back, held in enumerate(near)])
+        keys, which = np.unique(keys, return_inverse=True)
+        bound = np.bincount(which, np.concatenate([weights[held] for held in near]), len(keys))
         return np.unique(keys[bound + self.sure[keys % len(self.ids)] >= MIN_SCORE - 1e-9] // len(self.ids))
 
     def leaks(self, text: bytes) -> dict[int, tuple[float, float, float]]:
         """Confirmed items of a text, each with its best score and overlaps.
 
-        Passages are twice as long as the longest item and start one such length
-        apart, so every item fits into one of them.
+        An item's passages are twice as long as the item and start one such length apart,
+        so the item fits into one of them, and no other item changes the verdict. The
+        index is asked for windows that hold all passages beginning in one step.
         """
         words = text.lower().split()
         look = self.terms.get
@@ -144,13 +151,17 @@ class ItemIndex:
         step = max(self.longest, 1)
         found: dict[int, tuple[float, float, float]] = {}
         for start in (self.possible(ids, step) * step).tolist():
-            terms = np.unique(ids[start : start + 2 * step])
+            terms = np.unique(ids[start : start + 3 * step])
             terms = terms[terms >= 0]
-            passage = words[start : start + 2 * step]
-            for item, score in self.search(terms.tolist(), MIN_SCORE):
-                question, answer = (overlap(part, passage) for part in self.parts[item])
-                if min(question, answer) >= MIN_OVERLAP:
-                    found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, question, answer))
+            for item, _ in self.search(terms.tolist(), MIN_SCORE):
+                size, shares = sum(map(len, self.parts[item])), self.shares[item]
+                for at in range(-(-start // size) * size, min(start + step, len(words)), size):
+                    passage = words[at : at + 2 * size]
+                    score = sum(shares.get(w, 0.0) for w in set(passage))
+                    if score >= MIN_SCORE:
+                        question, answer = (overlap(part, passage) for part in self.parts[item])
+                        if min(question, answer) >= MIN_OVERLAP:
+                            found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, question, answer))
         return found
 
 
@@ -178,8 +189,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, score, question_overlap, answer_overlap)`` of every leak.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id``,
-    ``question`` and ``answer``. An item leaks into a document when one passage
-    covers at least ``MIN_SCORE`` of the item's BM25 weight and ``MIN_OVERLAP`` of
+    ``question`` and ``answer``. An item leaks into a document when one passage of
+    twice its length covers at least ``MIN_SCORE`` of the item's BM25 weight and ``MIN_OVERLAP`` of
     the word n-grams of its question and of its answer.
 
     Each index holds about ``ITEMS_PER_INDEX`` items, which bounds what is sent to

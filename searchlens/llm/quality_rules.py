@@ -79,8 +79,8 @@ def quality_rules(docs: DataFrame, rules: list[Rule] | None = None, keep: list[s
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``,
     ``n_stop_words``, ``n_lines`` and ``failed_rules``, one row per input row.
 
-    With ``keep``, the result is these columns of ``docs`` and ``kept``, so that the
-    rules filter rows without a join.
+    With ``keep``, the result is these columns of the rows that pass all rules, found
+    without a join.
 
     A null text counts as an empty one; both fail the base rules. A null or
     unknown ``lang`` has no stop words to look for, and that rule then passes.
@@ -120,7 +120,7 @@ def quality_rules(docs: DataFrame, rules: list[Rule] | None = None, keep: list[s
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )
     if keep is not None:
-        return judged.select("row.*", "kept")
+        return judged.where("kept").select("row.*")
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_stop_words", "n_lines", "failed_rules",

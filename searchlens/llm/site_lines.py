@@ -34,9 +34,13 @@ def boilerplate_lines(docs: DataFrame, max_share: float = MAX_SHARE, min_pages:
     )
 
 
-def drop_site_lines(docs: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_site_lines(
+    docs: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, counted: bool = True
+) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and ``n_dropped_lines``.
 
+    Unless ``counted``, that column is left out, and one that ``docs`` has stays as it is.
+
     ``docs`` needs ``source`` (the site) and ``text``; all columns are returned,
     and ``n_chars``, if there, is set to the new length. A line of a page is cut
     wherever it stands in the text. Blank lines are neither counted nor cut.
@@ -59,5 +63,6 @@ def drop_site_lines(docs: DataFrame, max_share: float = MAX_SHARE, min_pages: in
     text = F.when(F.col("__kept").isNull(), F.col("text")).otherwise(F.array_join("__kept", "\n"))
     dropped = F.when(F.col("__kept").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("__kept"))
     new = {"text": text, "n_chars": F.length(text).cast("long")}
-    columns = [new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns]
-    return cut.select(*columns, dropped.cast("long").alias("n_dropped_lines"))
+    names = [c for c in docs.columns if not counted or c != "n_dropped_lines"]
+    columns = [new[c].alias(c) if c in new else F.col(f"`{c}`") for c in names]
+    return cut.select(*columns, *[dropped.cast("long").alias("n_dropped_lines")] * counted)

@@ -218,3 +218,50 @@ def test_quality_model_stays_off_the_driver(spark, docs, monkeypatch):
 def test_empty_tables(docs):
     for job in (near_duplicates, repeated_passages, quality_rules, drop_site_lines, backoff_scores):
         assert job(docs.where(F.lit(False))).count() == 0
+
+
+def test_leaks_do_not_depend_on_other_items(spark):
+    question, answer, unrelated = " ".join(_words(31, 20)), " ".join(_words(32, 5)), " ".join(_words(33, 400))
+    near = " ".join([*_words(34, 90), question, answer, *_words(35, 90)])
+    apart = " ".join([*_words(36, 90), question, *_words(37, 200), answer, *_words(38, 90)])
+    held = spark.createDataFrame([(1, near), (2, apart), (3, unrelated)], "doc_id long, text string")
+    items = [(1, question, answer), (2, unrelated, None), (3, " ".join(_words(39, 7)), "x")]
+    for known in (items[:1], items[:2], items):
+        found = find_leaks(held, spark.createDataFrame(known, "item_id long, question string, answer string"))
+        assert {(r.doc_id, r.item_id) for r in found.collect()} == ({(1, 1), (3, 2)} if len(known) > 1 else {(1, 1)})
+
+
+def test_every_item_is_found_wherever_it_stands(spark):
+    items = [(k, " ".join(_words(50 + k, 6 + 9 * k)), " ".join(_words(70 + k, 1 + k))) for k in range(6)]
+    texts = {}
+    for k, question, answer in items:
+        for shift in range(0, 60, 7):
+            texts[100 * k + shift] = " ".join([*_words(90 + k, shift), question, answer, *_words(95 + k, 130)])
+    held = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = find_leaks(held, spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(d, d // 100) for d in texts}
+
+
+def test_mixed_rows_follow_the_weights_within_one_block(spark):
+    # Two thirds of the rows are equal, as copies of one document would be.
+    rows = spark.range(0, 6000, 1, 7).selectExpr("if(id % 3 = 0, id, 0) AS doc_id", "if(id % 3 = 0, 'a', if(id % 3 = 1, 'b', NULL)) AS source", "'old' AS mix_slot")
+    weights, block = {"a": 2.0, "b": 1.0, None: 1.0}, 10
+    mixed = mix_sources(rows, weights, block)
+    assert mixed.columns == ["doc_id", "source", "mix_slot", "mix_complete"]
+    got = mixed.collect()
+    assert Counter(r.source for r in got) == {"a": 2000, "b": 2000, None: 2000}
+    assert [r.mix_slot for r in got] == sorted(r.mix_slot for r in got)
+    taken, complete = Counter(), [r for r in got if r.mix_complete]
+    assert len(complete) >= 3900
+    for n, row in enumerate(complete, 1):
+        taken[row.source] += 1
+        if n % block == 0:
+            assert all(abs(taken[s] - n * w / 4) < block for s, w in weights.items())
+
+
+def test_stage_columns_may_exist_already(spark, docs):
+    clashing = docs.selectExpr("*", "'mine' AS n_dropped_lines", "1 AS n_words")
+    assert quality_rules(clashing, keep=clashing.columns).columns == clashing.columns
+    assert drop_site_lines(clashing).columns.count("n_dropped_lines") == 1
+    cut = drop_site_lines(clashing, counted=False)
+    assert cut.columns == clashing.columns and cut.where("n_dropped_lines = 'mine'").count() == docs.count()
