@@ -15,18 +15,24 @@ from searchlens.sources.staging import Staging
 
 def reject_poor(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the quality rules; rows without an id are judged, too."""
-    return quality_rules(docs, keep=docs.columns).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return quality_rules(docs, keep=docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, without the lines that their sites repeat."""
-    return drop_site_lines(docs).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return drop_site_lines(docs, counted=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each near-duplicate class; rows without an id stay."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One document of each near-duplicate class.
+
+    Rows are told apart by a number of their own, since an id can be missing or stand
+    for several texts.
+    """
+    rows = Staging(spark, "rows").save(docs.withColumn("__row", F.monotonically_increasing_id()))
+    found = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
+    dropped = found.where("NOT kept").select(F.col("doc_id").alias("__row"))
+    return rows.join(dropped, "__row", "left_anti").drop("__row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -49,8 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to ``documents``; each is written before the next reads it."""
-    docs, staging = spark.read.parquet(f"{sf_dir}/documents.parquet"), Staging(spark, "corpus")
-    for _, stage in STAGES:
+    """Apply every stage to ``documents``; each is written before the next reads it, and
+    removed once that one is done."""
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
+    for name, stage in STAGES:
+        staging = Staging(spark, name)
         docs = staging.save(stage(spark, docs, sf_dir))
+        if before is not None:
+            before.clear()
+        before = staging
     return docs
