@@ -32,12 +32,29 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def absolute(target: Column, url: Column) -> Column:
+    """``target`` as a whole address, read as a link of the page at ``url``.
+
+    Steps like ``../`` stay as written.
+    """
+    scheme = F.regexp_extract(url, r"^([^/?#]*?:)//", 1)
+    site = F.regexp_extract(url, r"^[^/?#]*?://[^/?#]*", 0)
+    folder = F.regexp_extract(url, r"^[^/?#]*?://[^/?#]*(/(?:[^?#]*/)?)?", 1)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+    )
+
+
 def html_links(pages: DataFrame) -> DataFrame:
     """``(url, target)`` of the canonical links and page refreshes in ``html``."""
     tag = r"""(?is)<(?:link|meta)\b[^>]*(?:rel=["']?canonical|http-equiv=["']?refresh)[^>]*>"""
     target = r"""(?i)(?:href=["']?|url=["']?)([^"'\s>]+)"""
     tags = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(tag), F.lit(0))).alias("tag"))
-    return tags.select("url", F.regexp_extract("tag", target, 1).alias("target")).where("target <> ''")
+    found = tags.select("url", F.regexp_extract("tag", target, 1).alias("target")).where("target <> ''")
+    return found.select("url", absolute(F.col("target"), F.col("url")).alias("target"))
 
 
 def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

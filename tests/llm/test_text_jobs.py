@@ -18,7 +18,7 @@ from searchlens.llm.near_duplicates import near_duplicates
 from searchlens.llm.quality_rules import quality_rules
 from searchlens.llm.repeated_passages import repeated_passages
 from searchlens.llm.site_lines import drop_site_lines
-from searchlens.llm.url_rules import judge_pages
+from searchlens.llm.url_rules import html_links, judge_pages
 from searchlens.operators.components import connected_components
 from searchlens.sources.staging import Staging
 
@@ -265,3 +265,11 @@ def test_stage_columns_may_exist_already(spark, docs):
     assert drop_site_lines(clashing).columns.count("n_dropped_lines") == 1
     cut = drop_site_lines(clashing, counted=False)
     assert cut.columns == clashing.columns and cut.where("n_dropped_lines = 'mine'").count() == docs.count()
+
+
+def test_relative_links_are_resolved(spark):
+    cases = {"/en/1": "http://a.net/en/1", "//b.net/x": "http://b.net/x", "y?z": "http://a.net/fr/y?z", "https://c.net/": "https://c.net/"}
+    html = "".join(f'<link rel="canonical" href="{target}">' for target in cases)
+    pages = spark.createDataFrame([("http://a.net/fr/2?q=/", html), ("http://a.net", '<link rel=canonical href=y>'), (None, None)], "url string, html string")
+    got = [r.target for r in html_links(pages).collect()]
+    assert got == [*cases.values(), "http://a.net/y"]
