@@ -26,10 +26,10 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each near-duplicate class.
 
-    Rows are told apart by a number of their own, since an id can be missing or stand
-    for several texts.
+    Rows are told apart by their place in ``docs``, since an id can be missing or stand
+    for several texts. ``docs`` is a stored table, so each read gives the same places.
     """
-    rows = Staging(spark, "rows").save(docs.withColumn("__row", F.monotonically_increasing_id()))
+    rows = docs.withColumn("__row", F.monotonically_increasing_id())
     found = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
     dropped = found.where("NOT kept").select(F.col("doc_id").alias("__row"))
     return rows.join(dropped, "__row", "left_anti").drop("__row")
