@@ -6,7 +6,7 @@ The job name is any public function of ``searchlens.jobs`` taking
 ``(spark, base_dir)``; the session comes from ``spark-submit`` settings or a
 local default.
 
-    python -m searchlens replay http://search:5000/searchB2B /data/search/search_log.parquet /shared/replay \\
+    python -m searchlens replay http://search:5000/query /data/search/search_log.parquet /shared/replay \\
         --start "2024-05-02 00:00:00" --end "2024-05-04 00:00:00" --run-id run-20240702
 
 sends the searches of a time window to the service and stores the replies and
