@@ -120,6 +120,40 @@ def test_every_passage_over_the_limit_is_found_to_the_word(spark):
     assert {r.doc_id: [tuple(p) for p in r.passages] for r in repeated_passages(rows).collect()} == expected
 
 
+def test_repeated_text_equals_brute_force(spark):
+    # Made-up documents: common passages of all lengths between words of their own.
+    pick = random.Random(8)
+    common = [_words(100 + k, pick.randrange(5, 60)) for k in range(40)]
+    texts = {}
+    for doc in range(40):
+        parts = [_words(1000 * doc + k, pick.randrange(1, 30)) + part for k, part in enumerate(pick.sample(common, 3))]
+        texts[doc] = " ".join(itertools.chain(*parts))
+    stretch = 27  # words of five letters in 160 bytes, rounded up
+    holders = {}
+    for doc, text in texts.items():
+        words = text.split()
+        for k in range(len(words) - stretch + 1):
+            holders.setdefault(tuple(words[k : k + stretch]), set()).add(doc)
+    expected = {}
+    for doc, text in texts.items():
+        words = text.split()
+        held = {k + n for k in range(len(words) - stretch + 1) if len(holders[tuple(words[k : k + stretch])]) > 1 for n in range(stretch)}
+        if held:
+            expected[doc] = held
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: {n for p in r.passages for n in range(p.start // 6, (p.end + 1) // 6)} for r in repeated_passages(rows).collect()}
+    assert len(expected) > 20 and got == expected
+
+
+def test_texts_under_one_id_have_their_own_passages(spark):
+    shared, long = " ".join(_words(41, 60)), " ".join(_words(42, 4000))
+    rows = [(1, shared), (2, f"own {shared}"), (2, " ".join(_words(43, 60))), (2, None), (3, f"{long} {shared}"), (4, long.upper())]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.repeated_bytes, r.removable_bytes) for r in got) == [
+        (1, len(shared), 0), (2, len(shared), len(shared)), (3, len(long) + len(shared), len(shared)), (4, len(long), len(long))
+    ]
+
+
 def test_leaks_need_question_and_answer(spark, texts):
     question, answer = " ".join(texts[4].split()[20:50]), " ".join(texts[4].split()[50:55])
     items = [(1, question, answer), (2, question, "not there at all"), (3, None, None)]
