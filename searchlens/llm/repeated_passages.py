@@ -190,8 +190,10 @@ def _compare(min_bytes: int) -> Callable[[_Batches], _Batches]:
             after = _after(text, b, reach) if closes and b < len(text) else None
             if before or after:
                 yield doc_id, key, a, b, None, chunk, before, after
-        hosts = {(c, _before(text, a, reach), _after(text, b, reach)) for a, b, c, p in zip(start, end, name, place) if asked[p]}
-        yield from ((doc_id, key, None, None, None, *host) for host in hosts)
+        # One row per chunk, so that a text that repeats itself is not compared over and over.
+        hosts = {c: (a, b) for a, b, c, p in zip(start[::-1], end[::-1], name[::-1], place[::-1]) if asked[p]}
+        for chunk, (a, b) in hosts.items():
+            yield doc_id, key, None, None, None, chunk, _before(text, a, reach), _after(text, b, reach)
 
     def run(batches: _Batches) -> _Batches:
         for batch in batches:
@@ -247,7 +249,8 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> Da
 
     ``docs`` needs ``doc_id`` and ``text``. A repeat is a stretch of at least
     ``min_bytes`` made of chunks that occur in other documents too, and of the words
-    beside them that the first or the last document with the same chunk shares. It is
+    beside them that the first or the last document with the same chunk shares, where
+    that document has it first. It is
     removable everywhere but in the first document that holds it, so one copy of all
     text stays. ``passages`` are the repeats, split where that decision changes:
     ``start``, ``end``, and ``first_doc``, the smallest document that holds the
