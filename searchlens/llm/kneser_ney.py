@@ -1,9 +1,11 @@
 """Text quality by an interpolated, modified Kneser-Ney bigram model.
 
-The model is trained on a sample of trusted documents. Its counts, discounts and
-continuation counts are Spark aggregates and joins, and it stays a table: the words
-and bigrams of each document, counted, are joined to it. Only totals and discounts
-reach the driver, however long the trusted documents are.
+All trusted documents train and all set the thresholds. They are split into halves
+with a model each, and a document is judged by the model of the other half, so none
+meets its own text. Counts, discounts and continuation counts are Spark aggregates and
+joins, and a model stays a table: the words and bigrams of each document, counted, are
+joined to it. Only totals and discounts reach the driver, however long the trusted
+documents are.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 from searchlens.llm.words import ngram_hashes, texts, word_hashes
 from searchlens.sources.staging import Staging, finish
 
-TRUSTED_DOCS = 8_000
 KEPT_QUANTILE = 0.995
 
 
@@ -131,14 +132,13 @@ def perplexities(docs: DataFrame, trusted: DataFrame, staging: Staging) -> DataF
     return scored.select("doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, F.exp(-mean)).alias("perplexity"))
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, trusted_docs: int = TRUSTED_DOCS) -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, lang, n_words, perplexity, threshold, kept)`` for every document.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; ``labels`` needs ``doc_id``,
-    ``quality`` and ``toxic``. About ``trusted_docs`` documents of good quality
-    train the model, at most half of all such; the others set each language's
-    threshold, the ``KEPT_QUANTILE`` of their perplexity. A document above the
-    threshold of its language is not kept.
+    ``quality`` and ``toxic``. All documents of good quality are trusted: they train the
+    models and set each language's threshold, the ``KEPT_QUANTILE`` of their perplexity.
+    A document above the threshold of its language is not kept.
 
     A document without words has no perplexity and is not kept. Where a language,
     null included, has no trusted documents, all its documents with words are kept.
@@ -147,12 +147,13 @@ def classify_quality(docs: DataFrame, labels: DataFrame, trusted_docs: int = TRU
     staging = Staging(docs.sparkSession, "quality-model")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), "lang")
     good = staging.save(labels.where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id").distinct())
-    share = min(0.5, trusted_docs / max(good.count(), 1))
-    good = good.withColumn("trains", F.pmod(F.xxhash64("doc_id"), F.lit(10**6)) < int(share * 10**6))
-    trusted = docs.join(good.where("trains"), "doc_id", "left_semi")
-    scored = staging.save(perplexities(docs, trusted, staging))
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    trusted = docs.join(good, "doc_id", "left_semi")
+    first, second = [perplexities(docs.where(half == k), trusted.where(half != k), staging) for k in (0, 1)]
+    scored = staging.save(first.unionByName(second))
+    # A half without trusted documents has a model that knows nothing and gives exactly 1.
     limits = (
-        scored.join(good.where("NOT trains"), "doc_id", "left_semi")
+        scored.where("perplexity > 1").join(good, "doc_id", "left_semi")
         .groupBy(F.col("lang").alias("known"))
         .agg(F.percentile_approx("perplexity", KEPT_QUANTILE, 10_000).alias("threshold"))
     )

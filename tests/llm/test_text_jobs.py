@@ -9,10 +9,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from searchlens.llm import kneser_ney
 from searchlens.llm.backoff import backoff_scores
 from searchlens.llm.chat import fold_events, read_chats, render_chats
 from searchlens.llm.decontamination import find_leaks
-from searchlens.llm.kneser_ney import classify_quality
+from searchlens.llm.kneser_ney import classify_quality, train
 from searchlens.llm.mixing import mix_sources, period_schedule
 from searchlens.llm.near_duplicates import near_duplicates
 from searchlens.llm.quality_rules import quality_rules
@@ -237,6 +238,23 @@ def test_quality_model_rejects_noise(spark):
     assert not got[100] and not got[101] and sum(got[k] for k in range(60)) >= 55
 
 
+def test_every_trusted_document_trains_and_sets_the_threshold(spark, monkeypatch):
+    trained = []
+
+    def noted(trusted, staging):
+        trained.append({r.doc_id for r in trusted.select("doc_id").collect()})
+        return train(trusted, staging)
+
+    monkeypatch.setattr(kneser_ney, "train", noted)
+    good = [(k, " ".join(_words(k, 60)), "en") for k in range(40)]
+    docs = spark.createDataFrame(good, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(40)], "doc_id long, quality int, toxic int")
+    got = classify_quality(docs, labels).collect()
+    assert set.union(*trained) == set(range(40)) and not set.intersection(*trained)
+    # With so few documents, the threshold is the greatest perplexity of them all.
+    assert {r.threshold for r in got} == {max(r.perplexity for r in got)} and all(r.kept for r in got)
+
+
 def test_quality_model_stays_off_the_driver(spark, docs, monkeypatch):
     def refuse(*_):
         raise AssertionError("the model must stay a table")
