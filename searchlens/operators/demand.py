@@ -61,19 +61,33 @@ def _product_sets(hits: DataFrame, terms: DataFrame) -> DataFrame:
     """The distinct products of each term, and a key that equal sets share."""
     wanted = hits.where("sku IS NOT NULL").join(terms.select("raw_term"), "raw_term", "left_semi")
     sets = wanted.groupBy("raw_term").agg(F.array_sort(F.collect_set("sku")).alias("skus"))
-    return sets.withColumn("key", F.sha2(F.to_json("skus"), 256))
+    return sets.withColumn("key", F.unhex(F.md5(F.to_json("skus"))))
 
 
 def _index(sets: DataFrame, frequency: DataFrame, key: str) -> DataFrame:
-    """Each set's rarest products: similar sets share at least one of them.
+    """Each set's rarest products: similar sets that share two or more share one of them.
 
-    Two sets have to share a fifth of the larger one, so the most frequent products of
-    a set, a fifth less one, need no entry.
+    Two sets have to share a fifth of the larger one, and two products at least, so as
+    many of a set's most frequent products, less one, need no entry.
     """
     entries = sets.select("key", F.size("skus").alias("size"), F.explode("skus").alias("sku")).join(frequency, "sku")
     ordered = entries.groupBy("key", "size").agg(F.array_sort(F.collect_list(F.struct("n", "sku"))).alias("products"))
-    length = F.col("size") - F.ceil(F.col("size") / LEAST_SIMILAR).cast("int") + 1
-    return ordered.select(F.col("key").alias(key), F.explode(F.slice("products", F.lit(1), length)["sku"]).alias("sku"))
+    shared = F.greatest(F.lit(2), F.ceil(F.col("size") / LEAST_SIMILAR).cast("int"))
+    rarest = F.slice("products", F.lit(1), F.greatest(F.col("size") - shared + 1, F.lit(0)))["sku"]
+    return ordered.select(F.col("key").alias(key), F.col("size").alias(f"{key}_size"), F.explode(rarest).alias("sku"))
+
+
+def _sharing_one(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For each source and product, the one target that can be best if they share no other.
+
+    That is the smallest set with the product, of equals the one with the smallest term.
+    So a product that nearly all terms return does not pair all of them.
+    """
+    smallest = right.select(F.explode("skus").alias("sku"), F.struct(F.size("skus").alias("size"), "suggested_term", "key").alias("set"))
+    smallest = smallest.groupBy("sku").agg(F.min("set").alias("set"))
+    small = left.where(F.size("skus") <= LEAST_SIMILAR).select("key", F.size("skus").alias("size"), F.explode("skus").alias("sku"))
+    near = small.join(smallest, "sku").where(F.col("size") + F.col("set.size") - 1 <= LEAST_SIMILAR)
+    return near.select(F.col("key").alias("source"), F.col("set.key").alias("target"))
 
 
 def rewrite_suggestions(totals: DataFrame, baseline_hits: DataFrame, candidate_hits: DataFrame) -> DataFrame:
@@ -90,7 +104,9 @@ def rewrite_suggestions(totals: DataFrame, baseline_hits: DataFrame, candidate_h
     products = left.select(F.explode("skus").alias("sku")).union(right.select(F.explode("skus")))
     frequency = products.groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
 
-    pairs = _index(left, frequency, "source").join(_index(right, frequency, "target"), "sku").select("source", "target").distinct()
+    pairs = _index(left, frequency, "source").join(_index(right, frequency, "target"), "sku")
+    sizes = F.least("source_size", "target_size") * LEAST_SIMILAR >= F.greatest("source_size", "target_size")
+    pairs = pairs.where(sizes).select("source", "target").union(_sharing_one(left, right)).distinct()
     pairs = pairs.join(left.select(F.col("key").alias("source"), F.col("skus").alias("own")), "source")
     pairs = pairs.join(right.withColumnRenamed("key", "target"), "target")
     common = F.size(F.array_intersect("own", "skus"))

@@ -6,10 +6,12 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, rows, spark_rows
 from reply_decoder import decode
 from searchlens.jobs import report, shoppers
+from searchlens.operators import demand
 from searchlens.sources.tables import read_table
 
 
@@ -126,3 +128,21 @@ def test_rewrite_suggestions(spark, base, table):
                 best = min(rated)
                 expected.append((r.raw_term, best[1].decode(), best[2], -best[0]))
     _same(shoppers.rewrite_suggestions(spark, base), expected)
+
+
+def test_a_product_of_all_terms_pairs_few_sets(spark):
+    """Every term returns product R; only the best target of each source is wanted."""
+    wanted = [(f"s{k}", sku) for k in range(40) for sku in ("R", f"a{k}")] + [("s0", "b0")]
+    held = [(f"t{k:02}", sku) for k in range(40) for sku in ("R", f"b{k}", f"c{k}")] + [("u", "R"), ("u", "d"), ("v", "R"), ("v", "e")]
+    sources, targets = [spark.createDataFrame(rows, "raw_term string, sku string") for rows in (wanted, held)]
+    terms = [(f"s{k}", 0, 1) for k in range(40)] + [(term, 1, 0) for term in {term for term, _ in held}]
+    totals = spark.createDataFrame(terms, "raw_term string, total_baseline long, total_candidate long")
+    expected = [("s0", "t00", 2, 0.5)] + [(f"s{k}", "u", 1, 1 / 3) for k in range(1, 40)]
+    _same(demand.rewrite_suggestions(totals, targets, sources), expected)
+
+    def sets(rows):
+        return demand._product_sets(rows, rows.select("raw_term").distinct())
+
+    frequency = sources.union(targets).groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
+    indexes = [demand._index(sets(rows), frequency, name) for rows, name in ((sources, "source"), (targets, "target"))]
+    assert indexes[0].join(indexes[1], "sku").count() <= 1
