@@ -16,7 +16,8 @@ from compare import rows
 from searchlens.__main__ import replay
 from searchlens.operators.log import replay_workload, request_bodies
 from searchlens.operators.replay import replay_searches
-from searchlens.operators.responses import replay_outputs, search_counts, search_hits
+from searchlens.operators.responses import latest_replies, replay_outputs, search_counts, search_hits
+from searchlens.plans import replay as plans_replay
 from searchlens.plans.publish import read_published
 from searchlens.plans.replay import (
     derive_outputs,
@@ -333,6 +334,24 @@ def test_resend_until_settled_stops(spark, scratch):
     assert {r.raw_term: r["count"] for r in resent} == {"flaky": 1, "down": 3}
 
 
+def test_resend_reads_settled_searches_once(spark, scratch, monkeypatch):
+    sizes = []
+
+    def counted(replies):
+        sizes.append(replies.count())
+        return latest_replies(replies)
+
+    monkeypatch.setattr(plans_replay, "latest_replies", counted)
+    d = dt.date(2024, 1, 2)
+    settled = [("run-1", "O", f"one {k}", d, _reply(["1"]), 1, None, T(2024, 7, 1)) for k in range(20)]
+    failed = ("run-1", "D", "down", d, None, 10, "ConnectionError", T(2024, 7, 1))
+    first = spark.createDataFrame([*settled, failed], SCHEMAS["responses"])
+    resend_until_settled(spark, first, ScriptedTransport(), scratch, "resend", 2, max_rounds=3, delay_s=0)
+    assert sizes == [21, 2, 2]
+    statuses = plans_replay.read_statuses(spark, scratch)
+    assert statuses.count() == 24 and statuses.where("n_results = 1").count() == 20
+
+
 def test_counts_by_run_on_tables(spark, small_dir):
     responses = read_table(spark, small_dir, "responses")
     counts = search_counts(responses)
