@@ -146,3 +146,8 @@ def test_a_product_of_all_terms_pairs_few_sets(spark):
     frequency = sources.union(targets).groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
     indexes = [demand._index(sets(rows), frequency, name) for rows, name in ((sources, "source"), (targets, "target"))]
     assert indexes[0].join(indexes[1], "sku").count() <= 1
+
+
+def test_replies_and_labels_are_dealt_before_sorting(spark, base):
+    plan = shoppers.fallback_answers(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2
