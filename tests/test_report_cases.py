@@ -119,3 +119,10 @@ def test_unfold_restores_large_multiplicities(spark):
     folded = spark.createDataFrame([("a", 5000), ("b", 1), ("c", 4096)], "k string, n bigint")
     got = {r.k: r.c for r in cat.unfold(folded, chunk=4096).groupBy("k").count().withColumnRenamed("count", "c").collect()}
     assert got == {"a": 5000, "b": 1, "c": 4096}
+
+
+def test_hits_reach_their_term_before_lists_begin(spark):
+    hits = spark.createDataFrame([], "engine string, raw_term string, sku string, fitment_id long, label string, n long")
+    counts = spark.createDataFrame([], SCHEMAS["baseline_counts"])
+    plan = rep.term_report(hits, counts, counts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [raw_term" in plan
