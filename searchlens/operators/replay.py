@@ -22,7 +22,7 @@ import sys
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,21 @@ REPLY_SCHEMA = (
     "attempts int, error string, replied_at timestamp_ntz"
 )
 
+_REPLY_FIELDS = pa.schema(
+    [
+        ("run_id", pa.string()),
+        ("dict_term", pa.string()),
+        ("raw_term", pa.string()),
+        ("search_date", pa.date32()),
+        ("body", pa.string()),
+        ("attempts", pa.int32()),
+        ("error", pa.string()),
+        ("replied_at", pa.timestamp("us")),
+    ]
+)
+# A sender holds this many requests and replies as Python objects at a time.
+_ROWS_AT_ONCE = 200
+
 Transport = Callable[[dict[str, Any]], str]
 
 
@@ -60,22 +75,21 @@ class HttpTransport:
 
 
 def _send_partition(
-    batches: Iterator[pd.DataFrame],
+    batches: Iterator[pa.RecordBatch],
     transport_factory: Callable[[], Transport],
     run_id: str,
     attempts: int,
     delay_s: float,
     give_up_after: int | None,
-) -> Iterator[pd.DataFrame]:
+) -> Iterator[pa.RecordBatch]:
     import time
     from datetime import datetime, timezone
 
-    import pandas as pd
-
     send, unanswered = transport_factory(), 0
-    for batch in batches:
+    parts = (b.slice(start, _ROWS_AT_ONCE) for b in batches for start in range(0, b.num_rows, _ROWS_AT_ONCE))
+    for part in parts:
         out = []
-        for request in batch.to_dict("records"):
+        for request in part.to_pylist():
             if give_up_after is not None and unanswered >= give_up_after:
                 break
             reply, error, tries = None, None, 0
@@ -101,13 +115,7 @@ def _send_partition(
                     "replied_at": datetime.now(timezone.utc).replace(tzinfo=None),
                 }
             )
-        frame = pd.DataFrame(
-            out,
-            columns=["run_id", "dict_term", "raw_term", "search_date", "body", "attempts", "error", "replied_at"],
-        )
-        frame["attempts"] = frame["attempts"].astype("int32")
-        frame["replied_at"] = pd.to_datetime(frame["replied_at"])
-        yield frame
+        yield pa.RecordBatch.from_pylist(out, schema=_REPLY_FIELDS)
 
 
 # Executors need no copy of this package to run the send loop: its functions
@@ -127,7 +135,7 @@ def replay_searches(
     """Send every request row to the service and return one reply row each.
 
     ``requests`` holds ``dict_term, raw_term, search_date, body`` and may
-    carry more columns, which the transport receives with the row.
+    carry more columns, which the transport receives with the row as Python values.
     ``transport_factory`` is a picklable callable that returns the send
     function; it runs once per partition, so connections can be reused.
     The result is lazy: write it once and read it back before using it.
@@ -136,7 +144,7 @@ def replay_searches(
     row that got no reply; what it has not sent by then is missing from the result.
     """
     spread = requests.repartition(parallelism)
-    return spread.mapInPandas(
+    return spread.mapInArrow(
         lambda it: _send_partition(it, transport_factory, run_id, attempts, delay_s, give_up_after),
         REPLY_SCHEMA,
     )

@@ -8,6 +8,7 @@ import json
 import os
 import sys
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from compare import rows
 from searchlens.__main__ import replay
 from searchlens.operators.log import replay_workload, request_bodies
-from searchlens.operators.replay import replay_searches
+from searchlens.operators.replay import _send_partition, replay_searches
 from searchlens.operators.responses import latest_replies, replay_outputs, search_counts, search_hits
 from searchlens.plans import replay as plans_replay
 from searchlens.plans.publish import read_published
@@ -159,6 +160,24 @@ def test_replay_retries_and_records_outcomes(spark):
     assert {r.raw_term: r["count"] for r in hits} == {"flaky": 1, "many": 30, "one": 1}
 
 
+def test_sender_passes_replies_on_before_it_has_sent_a_whole_batch():
+    sent = []
+
+    def answer(request):
+        sent.append(request)
+        return _reply(["007"])
+
+    day = dt.date(2024, 1, 2)
+    batch = pa.RecordBatch.from_pylist(
+        [{"dict_term": None, "raw_term": str(n), "search_date": day, "body": "{}", "priority": n or None} for n in range(5000)]
+    )
+    replies = _send_partition(iter([batch]), lambda: answer, "run-1", 1, 0.0, None)
+    first = next(replies).num_rows
+    assert first == len(sent) <= 500
+    assert first + sum(part.num_rows for part in replies) == 5000
+    assert sent[0]["priority"] is None and (sent[4999]["raw_term"], sent[4999]["priority"]) == ("4999", 4999)
+
+
 def test_url_transport_through_the_replay(spark, scratch):
     from searchlens.operators.replay import HttpTransport
 
