@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.llm.words import ngram_hashes, texts, word_hashes
+from searchlens.llm.words import ngram_hashes, range_cuts, texts, word_hashes
 from searchlens.sources.staging import Staging, finish
 
 ORDER = 2
@@ -33,12 +33,6 @@ def _distinct(hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(grams), return_counts=True)
 
 
-def _cuts(grams: np.ndarray, shards: int) -> np.ndarray:
-    """Where each shard's part of sorted n-grams begins; shards are ranges of hashes."""
-    borders = np.array([k * 2**64 // shards for k in range(shards)], dtype=np.uint64)
-    return np.append(np.searchsorted(grams, borders), len(grams))
-
-
 def backoff_scores(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_words, score)``: the mean log score per word of every document.
 
@@ -59,7 +53,7 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         grams, counts = _distinct(_hashes(table))
-        cuts = _cuts(grams, shards)
+        cuts = range_cuts(grams, shards)
         parts = [(int(k), grams[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
                  for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
         shard, asked, held = zip(*parts)

@@ -32,6 +32,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """``ngram_hashes`` of size 2 for words given as two columns."""
+    return mix(before * _MULTIPLIER + after)
+
+
+def range_cuts(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard's part of sorted hashes begins, and their end; shards are ranges of hashes."""
+    borders = np.array([k * 2**64 // shards for k in range(shards)], dtype=np.uint64)
+    return np.append(np.searchsorted(keys, borders), len(keys))
+
+
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """Order-sensitive hash of each window of ``n`` words."""
     count = len(hashes) - n + 1

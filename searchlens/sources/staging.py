@@ -7,6 +7,9 @@ steps.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.session import new_output_dir
@@ -35,6 +38,21 @@ class Staging:
             target.getFileSystem(conf).delete(target, True)
 
 
+@contextmanager
+def short_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query when the query ends.
+
+    For jobs that save every step: otherwise the files of all steps stay on disk together.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def finish(result: DataFrame, staging: Staging) -> DataFrame:
     """Write ``result`` to its own folder, then remove the tables it came from."""
     kept = Staging(staging.spark, "result").save(result)

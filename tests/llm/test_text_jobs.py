@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
+import os
 import random
 from collections import Counter
 
@@ -267,6 +269,17 @@ def test_quality_model_stays_off_the_driver(spark, docs, monkeypatch):
     assert all((r.perplexity is None) == (r.n_words == 0) for r in got)
 
 
+def test_quality_model_leaves_no_shuffle_files(spark, docs):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    local = os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", "/tmp")
+    files = lambda: set(glob.glob(f"{local}/**/shuffle_*.data", recursive=True))
+    before, was = files(), spark.conf.get(setting)
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(1, 12)], "doc_id long, quality int, toxic int")
+    got = classify_quality(docs, labels)
+    assert not files() - before and spark.conf.get(setting) == was
+    assert got.count() == docs.count()
+
+
 def test_empty_tables(docs):
     for job in (near_duplicates, repeated_passages, quality_rules, drop_site_lines, backoff_scores):
         assert job(docs.where(F.lit(False))).count() == 0
